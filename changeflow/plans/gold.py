@@ -21,7 +21,7 @@ from changeflow.operators.history import (
 )
 from changeflow.operators.joins import lookup_join
 from changeflow.operators.ranking import rank_by_score
-from changeflow.plans.silver import read, silver_state
+from changeflow.plans.silver import LEAD_EVENTS_SQL_CTE, read, silver_state
 from changeflow.sources.tables import RunStopped, Warehouse, work_root
 
 GOLD_TABLES = ("current", "status_history", "agent_history")
@@ -331,3 +331,168 @@ def snapshot_history_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
                | ~F.col("CurrentAgent").eqNullSafe(F.col("history_agent")))
     return joined.where(differs).select("LeadID", "CurrentStatus", "history_status",
                                         "CurrentAgent", "history_agent")
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------------
+
+
+
+_EVENT_ASC = "InvoiceDate ASC NULLS FIRST, StockCode ASC NULLS FIRST"
+_EVENT_DESC = "InvoiceDate DESC NULLS LAST, StockCode DESC NULLS LAST"
+
+LEAD_EVENTS_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + " SELECT * FROM lead_events"
+
+LEAD_STATUS_HISTORY_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + f"""
+SELECT LeadID, StockCode, Status, InvoiceDate AS StatusStartDate,
+       lead(InvoiceDate) OVER (PARTITION BY LeadID ORDER BY {_EVENT_ASC}) AS StatusEndDate,
+       row_number() OVER (PARTITION BY LeadID ORDER BY {_EVENT_DESC}) = 1 AS IsActive,
+       row_number() OVER (PARTITION BY LeadID ORDER BY {_EVENT_DESC}) = 1 AS IsLastStatus
+FROM lead_events
+"""
+
+LEAD_AGENT_HISTORY_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + f"""
+SELECT LeadID, StockCode, AssignedAgent, InvoiceDate AS AssignmentStartDate,
+       lead(InvoiceDate) OVER (PARTITION BY LeadID ORDER BY {_EVENT_ASC}) AS AssignmentEndDate,
+       row_number() OVER (PARTITION BY LeadID ORDER BY {_EVENT_DESC}) = 1 AS IsLastAssignedAgent
+FROM lead_events
+"""
+
+CURRENT_SNAPSHOT_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + f""",
+last_event AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY LeadID ORDER BY {_EVENT_DESC}) AS _rn
+                 FROM lead_events) WHERE _rn = 1),
+totals AS (SELECT LeadID, count(*) AS n, max(InvoiceDate) AS LastUpdatedAt FROM lead_events GROUP BY LeadID)
+SELECT t.LeadID, l.Status AS CurrentStatus, l.AssignedAgent AS CurrentAgent,
+       t.n AS TotalCalls, t.n AS TotalChats, t.LastUpdatedAt
+FROM totals t JOIN last_event l USING (LeadID)
+"""
+
+_STATUS_REPAIR_DESC = ("StatusStartDate DESC NULLS LAST, StockCode DESC NULLS LAST, "
+                       "Status DESC NULLS LAST, StatusEndDate DESC NULLS LAST")
+_AGENT_REPAIR_DESC = ("AssignmentStartDate DESC NULLS LAST, StockCode DESC NULLS LAST, "
+                      "AssignedAgent DESC NULLS LAST, AssignmentEndDate DESC NULLS LAST")
+
+REPAIRED_STATUS_FLAGS_SQL = f"""
+SELECT LeadID, StockCode, Status, StatusStartDate, StatusEndDate,
+       row_number() OVER (PARTITION BY LeadID ORDER BY {_STATUS_REPAIR_DESC}) = 1 AS IsActive,
+       row_number() OVER (PARTITION BY LeadID ORDER BY {_STATUS_REPAIR_DESC}) = 1 AS IsLastStatus
+FROM status_history
+"""
+
+REPAIRED_AGENT_FLAGS_SQL = f"""
+SELECT LeadID, StockCode, AssignedAgent, AssignmentStartDate, AssignmentEndDate,
+       row_number() OVER (PARTITION BY LeadID ORDER BY {_AGENT_REPAIR_DESC}) = 1 AS IsLastAssignedAgent
+FROM agent_history
+"""
+
+LATE_ARRIVAL_STATUS_FLAGS_SQL = f"""
+SELECT LeadID, StockCode, Status, StatusStartDate, StatusEndDate, IsActive,
+       row_number() OVER (PARTITION BY LeadID
+                          ORDER BY {_STATUS_REPAIR_DESC}, IsActive DESC NULLS LAST) = 1 AS IsLastStatus
+FROM status_history
+"""
+
+SLA_REPORT_SQL = """
+SELECT *, CAST(date_diff('day', CAST(prev_assign_date AS DATE), CAST(AssignmentStartDate AS DATE)) AS INTEGER)
+            AS days_since_last_assign,
+       date_diff('day', CAST(prev_assign_date AS DATE), CAST(AssignmentStartDate AS DATE)) > 2 AS SLA_breach
+FROM (SELECT *, lag(AssignmentStartDate) OVER (
+        PARTITION BY LeadID
+        ORDER BY AssignmentStartDate ASC NULLS FIRST, StockCode ASC NULLS FIRST, AssignedAgent ASC NULLS FIRST,
+                 AssignmentEndDate ASC NULLS FIRST, IsLastAssignedAgent ASC NULLS FIRST) AS prev_assign_date
+      FROM agent_history)
+"""
+
+LEADERBOARD_SQL = """
+SELECT *, CAST(rank() OVER (ORDER BY EngagementScore DESC NULLS LAST) AS INTEGER) AS rank,
+       CAST(dense_rank() OVER (ORDER BY EngagementScore DESC NULLS LAST) AS INTEGER) AS dense_rank
+FROM (SELECT *, TotalCalls + TotalChats AS EngagementScore FROM lead_current)
+"""
+
+LEADERBOARD_TOP_100_SQL = """
+SELECT LeadID, CurrentStatus, CurrentAgent, EngagementScore, rank FROM (""" + LEADERBOARD_SQL + """)
+WHERE EngagementScore IS NOT NULL AND rank <= 100
+"""
+
+UPSERTED_LEAD_CURRENT_SQL = """
+SELECT * FROM lead_updates
+UNION ALL
+SELECT * FROM lead_current c WHERE NOT EXISTS (SELECT 1 FROM lead_updates u WHERE u.LeadID = c.LeadID)
+"""
+
+OVERWRITE_FEED_SQL = """
+SELECT *, 'delete' AS _change_type, CAST(1 AS BIGINT) AS _commit_version,
+       TIMESTAMP '2025-01-02 00:00:00' AS _commit_timestamp FROM lead_current
+UNION ALL
+SELECT *, 'insert', CAST(1 AS BIGINT), TIMESTAMP '2025-01-02 00:00:00' FROM lead_updates
+"""
+
+_CURRENT_COLS = ["LeadID", "CurrentStatus", "CurrentAgent", "TotalCalls", "TotalChats", "LastUpdatedAt"]
+
+KEYED_SNAPSHOT_DIFF_SQL = """
+WITH j AS (SELECT o.LeadID AS o_key, n.LeadID AS n_key,
+             struct_pack(""" + ", ".join(f"{c} := o.{c}" for c in _CURRENT_COLS) + """) AS o,
+             struct_pack(""" + ", ".join(f"{c} := n.{c}" for c in _CURRENT_COLS) + """) AS n
+           FROM lead_current o FULL OUTER JOIN lead_updates n ON o.LeadID = n.LeadID),
+d AS (SELECT n AS r, 'insert' AS t FROM j WHERE o_key IS NULL
+      UNION ALL SELECT o, 'delete' FROM j WHERE n_key IS NULL
+      UNION ALL SELECT o, 'update_preimage' FROM j WHERE o_key IS NOT NULL AND n_key IS NOT NULL AND o IS DISTINCT FROM n
+      UNION ALL SELECT n, 'update_postimage' FROM j WHERE o_key IS NOT NULL AND n_key IS NOT NULL AND o IS DISTINCT FROM n)
+SELECT UNNEST(r), t AS _change_type, CAST(1 AS BIGINT) AS _commit_version,
+       TIMESTAMP '2025-01-02 00:00:00' AS _commit_timestamp FROM d
+"""
+
+STATUS_AS_OF_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + f"""
+SELECT LeadID, Status, AssignedAgent, InvoiceDate AS since
+FROM (SELECT *, row_number() OVER (PARTITION BY LeadID ORDER BY {_EVENT_DESC}) AS _rn
+      FROM lead_events WHERE InvoiceDate IS NOT NULL AND InvoiceDate <= TIMESTAMP '2024-06-30 23:59:59')
+WHERE _rn = 1
+"""
+
+HISTORY_CONSISTENCY_SQL = """
+WITH o AS (
+  SELECT *, lead(StatusStartDate) OVER w AS next_start, lead(1) OVER w IS NULL AS is_last
+  FROM status_history
+  WINDOW w AS (PARTITION BY LeadID ORDER BY StatusStartDate ASC NULLS FIRST, StockCode ASC NULLS FIRST,
+                                            Status ASC NULLS FIRST, StatusEndDate ASC NULLS FIRST)),
+g AS (
+  SELECT LeadID, count(*) AS row_count,
+         count(*) FILTER (WHERE IsLastStatus) AS last_flags,
+         count(*) FILTER (WHERE IsActive) AS active_flags,
+         count(*) FILTER (WHERE StatusEndDate IS NULL) AS open_rows,
+         count(*) FILTER (WHERE NOT is_last AND StatusEndDate IS DISTINCT FROM next_start) AS broken_ends,
+         bool_or(is_last AND StatusEndDate IS NOT NULL) AS last_closed
+  FROM o GROUP BY LeadID)
+SELECT * FROM g WHERE last_flags <> 1 OR active_flags <> 1 OR broken_ends > 0 OR last_closed
+"""
+
+SNAPSHOT_HISTORY_DISAGREEMENT_SQL = """
+WITH s AS (SELECT LeadID, Status AS history_status FROM (
+             SELECT *, row_number() OVER (PARTITION BY LeadID ORDER BY """ + _STATUS_REPAIR_DESC + """) AS _rn
+             FROM status_history) WHERE _rn = 1),
+a AS (SELECT LeadID, AssignedAgent AS history_agent FROM (
+             SELECT *, row_number() OVER (PARTITION BY LeadID ORDER BY """ + _AGENT_REPAIR_DESC + """) AS _rn
+             FROM agent_history) WHERE _rn = 1)
+SELECT c.LeadID, c.CurrentStatus, s.history_status, c.CurrentAgent, a.history_agent
+FROM lead_current c LEFT JOIN s USING (LeadID) LEFT JOIN a USING (LeadID)
+WHERE c.CurrentStatus IS DISTINCT FROM s.history_status OR c.CurrentAgent IS DISTINCT FROM a.history_agent
+"""
+
+GOLD_CURSOR_AFTER_RESUME_SQL = """
+SELECT max(_commit_version) + 1 AS next_version,
+       count(DISTINCT InvoiceNo) FILTER (WHERE _change_type IN ('insert', 'update_postimage')) AS snapshot_rows
+FROM silver_feed
+"""
+
+GOLD_REPLAY_RUNS_SQL = """
+WITH v AS (SELECT range AS version_read FROM range(0, (SELECT max(_commit_version) + 1 FROM silver_feed))),
+r AS (SELECT _commit_version AS version_read, count(*) AS rows_read,
+             count(DISTINCT InvoiceNo) FILTER (WHERE _change_type IN ('insert', 'update_postimage')) AS leads_touched
+      FROM silver_feed GROUP BY _commit_version),
+firsts AS (SELECT InvoiceNo, min(_commit_version) AS first_version FROM silver_feed
+           WHERE _change_type IN ('insert', 'update_postimage') GROUP BY InvoiceNo)
+SELECT CAST(v.version_read + 1 AS INTEGER) AS run, v.version_read,
+       COALESCE(r.rows_read, 0) AS rows_read, COALESCE(r.leads_touched, 0) AS leads_touched,
+       (SELECT count(*) FROM firsts f WHERE f.first_version <= v.version_read) AS snapshot_rows
+FROM v LEFT JOIN r USING (version_read)
+"""

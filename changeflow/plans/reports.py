@@ -16,8 +16,10 @@ from changeflow.operators.history import (
 )
 from changeflow.operators.ranking import rank_by_score
 from changeflow.operators.sequence import ordered_neighbours
-from changeflow.plans.gold import current_snapshot, derive_lead_events
-from changeflow.plans.silver import read, silver_state
+from changeflow.plans.gold import (
+    CURRENT_SNAPSHOT_SQL, LEADERBOARD_SQL, SLA_REPORT_SQL, current_snapshot, derive_lead_events,
+)
+from changeflow.plans.silver import LEAD_EVENTS_SQL_CTE, SILVER_STATE_SQL_CTE, read, silver_state
 
 REFERENCE_TIME = "2025-01-01 00:00:00"
 
@@ -357,3 +359,154 @@ def lead_engagement_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
     from changeflow.plans.gold import leaderboard
 
     return leaderboard(current_from_feed(spark, data_dir))
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------------
+
+
+_EVENT_ASC = "InvoiceDate ASC NULLS FIRST, StockCode ASC NULLS FIRST"
+_EVENT_DESC = "InvoiceDate DESC NULLS LAST, StockCode DESC NULLS LAST"
+
+
+def _whole_seconds(start: str, end: str) -> str:
+    return f"CAST(trunc((epoch_us({end}) - epoch_us({start})) / 1000000.0) AS BIGINT)"
+
+
+INVOICE_REVENUE_SQL = "WITH " + SILVER_STATE_SQL_CTE + """
+SELECT InvoiceNo, count(*) AS line_count, CAST(sum(Quantity) AS BIGINT) AS total_quantity,
+       sum(Quantity * UnitPrice) AS revenue
+FROM silver_state GROUP BY InvoiceNo
+"""
+
+CUSTOMER_REVENUE_SQL = "WITH " + SILVER_STATE_SQL_CTE + """
+SELECT CustomerID, count(DISTINCT InvoiceNo) AS invoices, count(*) AS lines,
+       sum(Quantity * UnitPrice) AS revenue,
+       COALESCE(sum(abs(Quantity * UnitPrice)) FILTER (WHERE Quantity < 0 AND UnitPrice IS NOT NULL), 0.0)
+         AS returned_value,
+       min(InvoiceDate) AS first_purchase, max(InvoiceDate) AS last_purchase
+FROM silver_state GROUP BY CustomerID
+"""
+
+COUNTRY_MONTHLY_REVENUE_SQL = "WITH " + SILVER_STATE_SQL_CTE + """
+SELECT Country, CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, count(*) AS lines,
+       count(DISTINCT CustomerID) AS customers, sum(Quantity * UnitPrice) AS revenue
+FROM silver_state WHERE InvoiceDate IS NOT NULL GROUP BY ALL
+"""
+
+PRODUCT_RETURNS_SQL = "WITH " + SILVER_STATE_SQL_CTE + """
+SELECT StockCode, sold_qty, returned_qty, return_lines,
+       CASE WHEN sold_qty <> 0 THEN returned_qty / sold_qty END AS return_ratio
+FROM (SELECT StockCode,
+             CAST(COALESCE(sum(Quantity) FILTER (WHERE Quantity > 0), 0) AS BIGINT) AS sold_qty,
+             CAST(COALESCE(sum(-Quantity) FILTER (WHERE Quantity < 0), 0) AS BIGINT) AS returned_qty,
+             count(*) FILTER (WHERE Quantity < 0) AS return_lines
+      FROM silver_state GROUP BY StockCode)
+"""
+
+CUSTOMER_PERFORMANCE_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + """,
+c AS (SELECT CustomerID, count(DISTINCT LeadID) AS leads, count(*) AS events,
+             count(*) FILTER (WHERE Status = 'QUALIFIED') AS qualified_events,
+             CAST(sum(Calls + Chats) AS BIGINT) AS engagement, sum(Quantity * UnitPrice) AS revenue
+      FROM lead_events WHERE CustomerID IS NOT NULL GROUP BY CustomerID)
+SELECT *, CAST(rank() OVER (ORDER BY round(CAST(revenue AS DECIMAL(38, 6)), 2) DESC NULLS LAST) AS INTEGER)
+            AS revenue_rank
+FROM c
+"""
+
+STATUS_TRANSITIONS_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + f""",
+p AS (SELECT LeadID, Status AS from_status,
+             lead(Status) OVER (PARTITION BY LeadID ORDER BY {_EVENT_ASC}) AS to_status,
+             row_number() OVER (PARTITION BY LeadID ORDER BY {_EVENT_DESC}) = 1 AS is_last
+      FROM lead_events)
+SELECT from_status, to_status, count(*) AS pairs, count(DISTINCT LeadID) AS leads
+FROM p WHERE NOT is_last GROUP BY from_status, to_status
+"""
+
+STATUS_DWELL_TIMES_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + f""",
+h AS (SELECT LeadID, Status, InvoiceDate AS s,
+             lead(InvoiceDate) OVER (PARTITION BY LeadID ORDER BY {_EVENT_ASC}) AS e
+      FROM lead_events)
+SELECT LeadID, Status, count(*) AS intervals,
+       count(*) FILTER (WHERE s IS NOT NULL AND e IS NOT NULL) AS closed_intervals,
+       CAST(COALESCE(sum({_whole_seconds("s", "e")}) FILTER (WHERE s IS NOT NULL AND e IS NOT NULL), 0) AS BIGINT)
+         AS dwell_seconds
+FROM h GROUP BY LeadID, Status
+"""
+
+REASSIGNMENT_COUNTS_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + f""",
+h AS (SELECT LeadID, AssignedAgent,
+             lead(AssignedAgent) OVER (PARTITION BY LeadID ORDER BY {_EVENT_ASC}) AS next_agent,
+             row_number() OVER (PARTITION BY LeadID ORDER BY {_EVENT_DESC}) AS rn_desc,
+             row_number() OVER (PARTITION BY LeadID ORDER BY {_EVENT_ASC}) AS rn_asc
+      FROM lead_events)
+SELECT LeadID, count(*) AS events, count(DISTINCT AssignedAgent) AS agents,
+       count(*) FILTER (WHERE rn_desc > 1 AND AssignedAgent IS DISTINCT FROM next_agent) AS reassignments,
+       max(AssignedAgent) FILTER (WHERE rn_asc = 1) AS first_agent,
+       max(AssignedAgent) FILTER (WHERE rn_desc = 1) AS last_agent
+FROM h GROUP BY LeadID
+"""
+
+TIME_TO_QUALIFIED_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + f""",
+f AS (SELECT LeadID, min(InvoiceDate) AS first_event_at,
+             min(InvoiceDate) FILTER (WHERE Status = 'QUALIFIED') AS first_qualified_at
+      FROM lead_events GROUP BY LeadID)
+SELECT *, {_whole_seconds("first_event_at", "first_qualified_at")} AS seconds_to_qualify FROM f
+"""
+
+LEAD_FUNNEL_BY_MONTH_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + f""",
+l AS (SELECT LeadID, min(InvoiceDate) AS first_at, bool_or(Status = 'QUALIFIED') AS ever FROM lead_events
+      GROUP BY LeadID),
+n AS (SELECT LeadID, Status AS now FROM (
+        SELECT *, row_number() OVER (PARTITION BY LeadID ORDER BY {_EVENT_DESC}) AS _rn FROM lead_events)
+      WHERE _rn = 1)
+SELECT CAST(date_trunc('month', first_at) AS DATE) AS cohort_month, count(*) AS leads,
+       count(*) FILTER (WHERE ever) AS ever_qualified, count(*) FILTER (WHERE now = 'QUALIFIED') AS qualified_now
+FROM l JOIN n USING (LeadID) WHERE first_at IS NOT NULL GROUP BY cohort_month
+"""
+
+DAILY_LEAD_ACTIVITY_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + """,
+e AS (SELECT *, CAST(InvoiceDate AS DATE) AS day FROM lead_events WHERE InvoiceDate IS NOT NULL),
+f AS (SELECT LeadID, min(day) AS day FROM e GROUP BY LeadID),
+nl AS (SELECT day, count(*) AS new_leads FROM f GROUP BY day)
+SELECT day, count(*) AS events, count(DISTINCT LeadID) AS leads,
+       count(*) FILTER (WHERE Status = 'QUALIFIED') AS qualified_events,
+       CAST(COALESCE(max(nl.new_leads), 0) AS BIGINT) AS new_leads
+FROM e LEFT JOIN nl USING (day) GROUP BY day
+"""
+
+STALE_OPEN_LEADS_SQL = """
+SELECT LeadID, CurrentAgent, LastUpdatedAt,
+       CAST(trunc((epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(LastUpdatedAt)) / 86400000000.0) AS INTEGER)
+         AS idle_days
+FROM lead_current
+WHERE CurrentStatus = 'NEW' AND LastUpdatedAt IS NOT NULL
+  AND LastUpdatedAt < TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 30 DAY
+"""
+
+STATUS_SUMMARY_SQL = """
+SELECT CurrentStatus, count(*) AS leads, CAST(sum(TotalCalls) AS BIGINT) AS total_calls,
+       CAST(sum(TotalChats) AS BIGINT) AS total_chats
+FROM lead_current GROUP BY CurrentStatus
+"""
+
+AGENT_WORKLOAD_SQL = """
+SELECT CurrentAgent, count(*) AS leads, count(*) FILTER (WHERE CurrentStatus = 'QUALIFIED') AS qualified_leads,
+       CAST(sum(TotalCalls + TotalChats) AS BIGINT) AS engagement, max(LastUpdatedAt) AS last_activity
+FROM lead_current GROUP BY CurrentAgent
+"""
+
+AGENT_SLA_SUMMARY_SQL = "WITH s AS (" + SLA_REPORT_SQL + """)
+SELECT AssignedAgent, count(*) AS rows, count(*) FILTER (WHERE SLA_breach) AS breaches,
+       count(*) FILTER (WHERE NOT SLA_breach) AS passes, count(*) FILTER (WHERE SLA_breach IS NULL) AS unmeasured,
+       max(days_since_last_assign) AS max_gap_days
+FROM s GROUP BY AssignedAgent
+"""
+
+MONTHLY_BREACH_RATE_SQL = "WITH s AS (" + SLA_REPORT_SQL + """)
+SELECT CAST(date_trunc('month', AssignmentStartDate) AS DATE) AS month, count(*) AS measured,
+       count(*) FILTER (WHERE SLA_breach) AS breaches,
+       count(*) FILTER (WHERE SLA_breach) / count(*) AS breach_rate
+FROM s WHERE SLA_breach IS NOT NULL GROUP BY month
+"""
+
+LEAD_ENGAGEMENT_LEADERBOARD_SQL = "WITH lead_current AS (" + CURRENT_SNAPSHOT_SQL + ") " + LEADERBOARD_SQL

@@ -330,3 +330,202 @@ def silver_incremental_upsert(spark: SparkSession, data_dir: str, runs: tuple[in
         upsert_silver_batch(spark, feed, wh, until_version=until)
     upsert_silver_batch(spark, feed, wh)
     return wh.table("silver")
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------------
+# Each constant states a query's result independently of the Spark plan; the
+# tests run it in DuckDB over the same tables and compare.
+
+_SQL_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_SQL_INT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+
+
+def _sql_integer(c: str, type_name: str) -> str:
+    t = _SQL_TRIM.format(c=c)
+    return (f"CASE WHEN regexp_matches({t}, '{_SQL_INT}') "
+            f"THEN TRY_CAST(regexp_extract({t}, '{_SQL_INT}', 1) AS {type_name}) END")
+
+
+def _sql_decimal(c: str) -> str:
+    t = _SQL_TRIM.format(c=c)
+    return (f"CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+def _sql_timestamp(c: str) -> str:
+    t = _SQL_TRIM.format(c=c)
+    return (f"CASE WHEN regexp_matches({t}, "
+            f"'^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?)?$') "
+            f"THEN TRY_CAST(replace({t}, 'T', ' ') AS TIMESTAMP) END")
+
+
+# Typed bronze lines: the typing rules as SQL expressions.
+TYPED_LINES_SQL_CTE = f"""
+typed_lines AS (
+  SELECT InvoiceNo, StockCode, Description,
+    {_sql_integer("Quantity", "INTEGER")} AS Quantity,
+    {_sql_timestamp("InvoiceDate")} AS InvoiceDate,
+    {_sql_decimal("UnitPrice")} AS UnitPrice,
+    {_sql_integer("CustomerID", "BIGINT")} AS CustomerID,
+    Country
+  FROM bronze_lines WHERE InvoiceNo IS NOT NULL)
+"""
+
+# Silver state: newest upsert row per (InvoiceNo, StockCode) of the silver feed.
+SILVER_STATE_SQL_CTE = """
+silver_state AS (
+  SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY InvoiceNo, StockCode
+          ORDER BY _commit_version DESC, InvoiceDate DESC NULLS LAST, Description DESC NULLS LAST,
+                   Quantity DESC NULLS LAST, UnitPrice DESC NULLS LAST, CustomerID DESC NULLS LAST,
+                   Country DESC NULLS LAST) AS _rn
+        FROM silver_feed WHERE _change_type IN ('insert', 'update_postimage'))
+  WHERE _rn = 1)
+"""
+
+# Lead events of the silver state.
+LEAD_EVENTS_SQL_CTE = SILVER_STATE_SQL_CTE + """,
+lead_events AS (
+  SELECT InvoiceNo AS LeadID, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+         CASE WHEN Quantity > 5 THEN 'QUALIFIED' ELSE 'NEW' END AS Status,
+         InvoiceDate AS StatusChangeDate,
+         'Agent-' || CAST(CustomerID % 3 AS VARCHAR) AS AssignedAgent,
+         InvoiceDate AS AssignmentDate, CAST(1 AS INTEGER) AS Calls, CAST(1 AS INTEGER) AS Chats
+  FROM silver_state)
+"""
+
+SILVER_STATE_SQL = "WITH " + SILVER_STATE_SQL_CTE + " SELECT * FROM silver_state"
+
+TYPED_BRONZE_LINES_SQL = "WITH " + TYPED_LINES_SQL_CTE + " SELECT * FROM typed_lines"
+
+DEDUPED_INVOICE_LINES_SQL = "WITH " + TYPED_LINES_SQL_CTE + """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY InvoiceNo, StockCode
+        ORDER BY InvoiceDate DESC NULLS LAST, Description DESC NULLS LAST, Quantity DESC NULLS LAST,
+                 UnitPrice DESC NULLS LAST, CustomerID DESC NULLS LAST, Country DESC NULLS LAST) AS _rn
+      FROM typed_lines)
+WHERE _rn = 1
+"""
+
+PARSED_INVOICE_DATES_SQL = r"""
+WITH raw AS (
+  SELECT InvoiceDate AS raw, count(*) AS rows,
+         regexp_replace(InvoiceDate, '^\s+|\s+$', '', 'g') AS t
+  FROM bronze_lines WHERE InvoiceDate IS NOT NULL GROUP BY InvoiceDate)
+SELECT raw,
+  COALESCE(
+    CASE WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$')
+         THEN TRY_CAST(replace(t, 'T', ' ') AS TIMESTAMP) END,
+    CASE WHEN regexp_matches(t, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$')
+         THEN TRY_CAST('20' || regexp_extract(t, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$', 3)
+              || '-' || lpad(regexp_extract(t, '^([0-9]{1,2})/', 1), 2, '0')
+              || '-' || lpad(regexp_extract(t, '^[0-9]{1,2}/([0-9]{1,2})/', 1), 2, '0')
+              || ' ' || lpad(regexp_extract(t, ' ([0-9]{1,2}):', 1), 2, '0')
+              || ':' || regexp_extract(t, ':([0-9]{2})$', 1) || ':00' AS TIMESTAMP) END) AS parsed,
+  rows
+FROM raw
+"""
+
+QUARANTINED_LINES_SQL = f"""
+WITH flagged AS (
+  SELECT *, list_filter([
+    CASE WHEN InvoiceNo IS NULL THEN 'InvoiceNo' END,
+    CASE WHEN Quantity IS NOT NULL AND ({_sql_integer("Quantity", "INTEGER")}) IS NULL THEN 'Quantity' END,
+    CASE WHEN InvoiceDate IS NOT NULL AND ({_sql_timestamp("InvoiceDate")}) IS NULL THEN 'InvoiceDate' END,
+    CASE WHEN UnitPrice IS NOT NULL AND ({_sql_decimal("UnitPrice")}) IS NULL THEN 'UnitPrice' END,
+    CASE WHEN CustomerID IS NOT NULL AND ({_sql_integer("CustomerID", "BIGINT")}) IS NULL THEN 'CustomerID' END
+  ], lambda x: x IS NOT NULL) AS bad_columns
+  FROM bronze_lines)
+SELECT * FROM flagged WHERE len(bad_columns) > 0
+"""
+
+RAW_LINE_QUALITY_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS total_rows,
+       count(*) FILTER (WHERE {c} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE {_SQL_TRIM.format(c=c)} = '') AS blank_rows,
+       count(*) FILTER (WHERE {_SQL_TRIM.format(c=c)} <> {c}) AS padded_rows,
+       {f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({e}) IS NULL)" if e else "CAST(0 AS BIGINT)"} AS failed_rows,
+       count(DISTINCT {c}) AS distinct_values
+FROM bronze_lines"""
+    for c, e in [("InvoiceNo", None), ("StockCode", None), ("Description", None),
+                 ("Quantity", _sql_integer("Quantity", "INTEGER")),
+                 ("InvoiceDate", _sql_timestamp("InvoiceDate")),
+                 ("UnitPrice", _sql_decimal("UnitPrice")),
+                 ("CustomerID", _sql_integer("CustomerID", "BIGINT")), ("Country", None)])
+
+DUPLICATE_LINES_SQL = """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, count(*) AS copies
+FROM bronze_lines
+GROUP BY ALL
+HAVING count(*) > 1
+"""
+
+FEED_UPSERT_ROWS_SQL = """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+FROM bronze_feed WHERE _change_type IN ('insert', 'update_postimage')
+"""
+
+FEED_FROM_VERSION_SQL = "SELECT * FROM silver_feed WHERE _commit_version >= 9"
+
+NEXT_CURSOR_SQL = """
+SELECT COALESCE(max(_commit_version) + 1, 5) AS next_version, count(*) AS rows_read
+FROM silver_feed WHERE _commit_version >= 5
+"""
+
+FEED_CHANGE_SUMMARY_SQL = """
+SELECT _commit_version, _change_type, max(_commit_timestamp) AS commit_time, count(*) AS row_count,
+       count(DISTINCT InvoiceNo) AS invoice_count,
+       CAST(count(*) FILTER (WHERE InvoiceNo IS NULL) AS BIGINT) AS null_invoice_rows
+FROM bronze_feed GROUP BY _commit_version, _change_type
+"""
+
+SILVER_AS_OF_VERSION_SQL = SILVER_STATE_SQL.replace(
+    "WHERE _change_type IN ('insert', 'update_postimage')",
+    "WHERE _change_type IN ('insert', 'update_postimage') AND _commit_version <= 5")
+
+_SILVER_COLS = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country"
+
+SILVER_VERSION_DIFF_SQL = """
+WITH old AS (""" + SILVER_AS_OF_VERSION_SQL + """),
+new AS (""" + SILVER_STATE_SQL.replace(
+    "WHERE _change_type IN ('insert', 'update_postimage')",
+    "WHERE _change_type IN ('insert', 'update_postimage') AND _commit_version <= 11") + """),
+j AS (SELECT o.InvoiceNo AS o_key, n.InvoiceNo AS n_key,
+             struct_pack(""" + ", ".join(f"{c} := o.{c}" for c in _SILVER_COLS.split(", ")) + """) AS o,
+             struct_pack(""" + ", ".join(f"{c} := n.{c}" for c in _SILVER_COLS.split(", ")) + """) AS n
+      FROM old o FULL OUTER JOIN new n
+      ON o.InvoiceNo = n.InvoiceNo AND o.StockCode IS NOT DISTINCT FROM n.StockCode)
+SELECT UNNEST(n), 'insert' AS _change_type FROM j WHERE o_key IS NULL
+UNION ALL SELECT UNNEST(o), 'delete' FROM j WHERE n_key IS NULL
+UNION ALL SELECT UNNEST(o), 'update_preimage' FROM j
+  WHERE o_key IS NOT NULL AND n_key IS NOT NULL AND o IS DISTINCT FROM n
+UNION ALL SELECT UNNEST(n), 'update_postimage' FROM j
+  WHERE o_key IS NOT NULL AND n_key IS NOT NULL AND o IS DISTINCT FROM n
+"""
+
+LATE_LINES_SQL = """
+WITH ups AS (SELECT * FROM silver_feed WHERE _change_type IN ('insert', 'update_postimage'))
+SELECT r.InvoiceNo, r.StockCode, r.InvoiceDate, r._commit_version, s.seen_max_date,
+       CAST(trunc((epoch_us(s.seen_max_date) - epoch_us(r.InvoiceDate)) / 1000000.0) AS BIGINT) AS late_seconds
+FROM ups r
+JOIN LATERAL (SELECT max(p.InvoiceDate) AS seen_max_date FROM ups p
+              WHERE p.InvoiceNo = r.InvoiceNo AND p._commit_version < r._commit_version) s ON TRUE
+WHERE r.InvoiceDate IS NOT NULL AND s.seen_max_date > r.InvoiceDate
+"""
+
+# Silver built from the bronze feed: upserts typed, keyed, newest version first.
+SILVER_FROM_BRONZE_FEED_SQL = "WITH " + TYPED_LINES_SQL_CTE.replace(
+    "    Country\n  FROM bronze_lines WHERE InvoiceNo IS NOT NULL)",
+    "    Country, _commit_version\n  FROM bronze_feed\n"
+    "  WHERE InvoiceNo IS NOT NULL AND _change_type IN ('insert', 'update_postimage'))") + """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY InvoiceNo, StockCode
+        ORDER BY _commit_version DESC, InvoiceDate DESC NULLS LAST, Description DESC NULLS LAST,
+                 Quantity DESC NULLS LAST, UnitPrice DESC NULLS LAST, CustomerID DESC NULLS LAST,
+                 Country DESC NULLS LAST) AS _rn
+      FROM typed_lines)
+WHERE _rn = 1
+"""
