@@ -10,7 +10,6 @@ per salt for hot keys only.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 # A key with more rows than this is split over several tasks.
 DEFAULT_HOT_ROWS = 200_000
 # Upper bound on the number of hot keys kept in the broadcast list.
-MAX_HOT_KEYS = 100_000
+MAX_HOT_KEYS = 10_000
 # Sub-keys a hot key is spread over.
 DEFAULT_SALTS = 32
 # Rows a lookup side may hold to be broadcast without a shuffle.
@@ -42,16 +41,14 @@ def _renamed(df: DataFrame, prefix: str) -> DataFrame:
 
 def hot_keys(df: DataFrame, on: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS,
              max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys of ``df`` holding more than ``hot_rows`` rows, as a bounded DataFrame.
+    """Keys of ``df`` holding more than ``hot_rows`` rows, at most ``max_keys`` of them.
 
-    The threshold is raised to ``total / max_keys`` when needed, so the result
-    never holds more than ``max_keys`` rows and is always safe to broadcast.
-    One small job computes the total from the per-key counts.
+    The largest keys are kept when there are more, so the result is bounded
+    by construction and always safe to broadcast.  It stays lazy: the count
+    runs inside the query that uses it.
     """
     counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    threshold = max(hot_rows, math.ceil(total / max_keys))
-    return counts.where(F.col("_rows") > threshold).select(*on)
+    return counts.where(F.col("_rows") > hot_rows).orderBy(F.col("_rows").desc()).limit(max_keys).select(*on)
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",

@@ -6,19 +6,20 @@ of a lead's rows in one task, which fails when one lead holds a large share of
 the data.  Here a hot key is cut into contiguous time segments:
 
 1. A pre-aggregated count per key (map-side combine) finds the hot keys and
-   their time range; the list is bounded and broadcast.
+   their time range; the list is capped by a limit, so it is bounded, and
+   broadcast within the same query.
 2. Rows of a hot key get a segment number that never decreases along the
    order (NULL times first), so each segment is a contiguous run.
 3. One window over (key, segment) gives the neighbours inside a segment.
 4. A small per-segment table of first and last rows, windowed by key, links
-   each segment to the next and is broadcast back to fix boundary rows.
+   each segment to the next and is joined back on (key, segment), the
+   partitioning the rows already have, to fix boundary rows.
 
 The result equals ``lead``/``lag`` over the whole key, whatever the split.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,8 +30,8 @@ from changeflow.operators.joins import DEFAULT_HOT_ROWS, MAX_HOT_KEYS
 
 # Target rows per segment of a hot key.
 DEFAULT_SEGMENT_ROWS = 100_000
-# Upper bound on the total number of segments, which bounds the broadcast links.
-MAX_SEGMENTS = 1_000_000
+# Segments one key is cut into at most.
+MAX_SEGMENTS_PER_KEY = 100_000
 
 
 def _seconds(df: DataFrame, c: str) -> Column:
@@ -58,14 +59,17 @@ def ordered_neighbours(df: DataFrame, key: str, order: Sequence[str],
     """
     split = order[0]
     t = _seconds(df, split)
+    seg_rows = max(1, min(segment_rows, hot_rows))
+    # The hot list is the largest keys above the threshold, capped by a limit,
+    # so its size is bounded by construction and it is broadcast inside the
+    # same query (the upstream shuffle is reused, no separate job runs).
     stats = (df.groupBy(key)
              .agg(F.count(F.lit(1)).alias("_rows"), F.min(t).alias("_t0"), F.max(t).alias("_t1")))
-    total = stats.agg(F.sum("_rows")).first()[0] or 0
-    threshold = max(hot_rows, math.ceil(total / MAX_HOT_KEYS))
-    seg_rows = max(1, min(segment_rows, threshold), math.ceil(total / MAX_SEGMENTS))
-    hot = (stats.where(F.col("_rows") > threshold)
+    hot = (stats.where(F.col("_rows") > hot_rows)
+           .orderBy(F.col("_rows").desc()).limit(MAX_HOT_KEYS)
            .select(F.col(key).alias("_hk"), "_t0", "_t1",
-                   F.ceil(F.col("_rows") / F.lit(seg_rows)).cast("long").alias("_k")))
+                   F.least(F.ceil(F.col("_rows") / F.lit(seg_rows)), F.lit(MAX_SEGMENTS_PER_KEY))
+                   .cast("long").alias("_k")))
 
     width = F.greatest((F.col("_t1") - F.col("_t0")) / F.col("_k"), F.lit(1.0))
     segment = (F.when(F.col("_k").isNull(), F.lit(0))
@@ -96,7 +100,9 @@ def ordered_neighbours(df: DataFrame, key: str, order: Sequence[str],
         F.lead("_first").over(wl).alias("_next_seg_first"),
         F.lag("_last").over(wl).alias("_prev_seg_last"),
     )
-    out = ev.join(F.broadcast(links), (ev[key] == F.col("_lk")) & (ev["_seg"] == F.col("_ls")), "left")
+    # Rows are already partitioned by (key, segment) for the window, so this
+    # join only shuffles the small links table.
+    out = ev.join(links, (ev[key] == F.col("_lk")) & (ev["_seg"] == F.col("_ls")), "left")
     return out.select(
         *df.columns,
         *[F.when(F.col("_seg_last") & F.col("_hot"), F.col("_next_seg_first." + c))
@@ -106,3 +112,14 @@ def ordered_neighbours(df: DataFrame, key: str, order: Sequence[str],
         (F.col("_seg_first") & F.col("_prev_seg_last").isNull()).alias("_is_first"),
         (F.col("_seg_last") & F.col("_next_seg_first").isNull()).alias("_is_last"),
     )
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read back.
+
+    Neighbour lookups read their input in several branches (hot-key counts,
+    the window, segment ends).  When the input is itself a shuffle-heavy
+    derivation, writing it once is cheaper than recomputing it per branch,
+    and the reliable checkpoint also survives the loss of executors.
+    """
+    return df.checkpoint(eager=True)

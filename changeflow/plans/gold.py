@@ -21,6 +21,7 @@ from changeflow.operators.history import (
 )
 from changeflow.operators.joins import lookup_join
 from changeflow.operators.ranking import rank_by_score
+from changeflow.operators.sequence import materialized
 from changeflow.plans.silver import LEAD_EVENTS_SQL_CTE, read, silver_state
 from changeflow.sources.tables import RunStopped, Warehouse, work_root
 
@@ -34,12 +35,12 @@ def derive_lead_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status intervals between consecutive lead events, the newest row flagged."""
-    return status_history(derive_lead_events(spark, data_dir))
+    return status_history(materialized(derive_lead_events(spark, data_dir)))
 
 
 def lead_agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agent-assignment intervals between consecutive lead events, the newest row flagged."""
-    return agent_history(derive_lead_events(spark, data_dir))
+    return agent_history(materialized(derive_lead_events(spark, data_dir)))
 
 
 # -- incremental refresh ---------------------------------------------------------
@@ -75,7 +76,7 @@ def refresh_gold(spark: SparkSession, silver_feed: DataFrame, gold: Warehouse,
     touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
     upto = silver_feed.where(F.col("_commit_version") < new_cursor)
     rows = lookup_join(upto, touched.withColumnRenamed("LeadID", "InvoiceNo"), ["InvoiceNo"], "left_semi")
-    events = lead_events(silver_state(rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    events = materialized(lead_events(silver_state(rows)))
     try:
         agents = agent_history(events)
         tables = {
@@ -87,7 +88,6 @@ def refresh_gold(spark: SparkSession, silver_feed: DataFrame, gold: Warehouse,
             tables["sla_report"] = _replace_leads(gold.table("sla_report"), touched, sla_report(agents))
         return gold.publish(tables=tables, cursor=new_cursor, before_commit=before_commit)
     finally:
-        events.unpersist()
         touched.unpersist()
 
 

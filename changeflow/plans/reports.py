@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators.history import (
-    EVENT_ORDER, agent_history, sla_report, status_history,
-)
+from changeflow.operators.history import EVENT_ORDER, sla_report, status_history
 from changeflow.operators.ranking import rank_by_score
-from changeflow.operators.sequence import ordered_neighbours
+from changeflow.operators.sequence import materialized, ordered_neighbours
 from changeflow.plans.gold import (
     CURRENT_SNAPSHOT_SQL, LEADERBOARD_SQL, SLA_REPORT_SQL, current_snapshot, derive_lead_events,
 )
@@ -130,7 +128,7 @@ def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of consecutive (from, to) status pairs across all leads, with distinct leads."""
     ev = derive_lead_events(spark, data_dir).select("LeadID", "StockCode", "InvoiceDate", "Status")
-    nb = ordered_neighbours(ev, "LeadID", EVENT_ORDER, next_cols=["Status"])
+    nb = ordered_neighbours(materialized(ev), "LeadID", EVENT_ORDER, next_cols=["Status"])
     pairs = nb.where(~F.col("_is_last")).select(
         "LeadID", F.col("Status").alias("from_status"), F.col("_next_Status").alias("to_status"))
     per_lead = pairs.groupBy("from_status", "to_status", "LeadID").agg(F.count(F.lit(1)).alias("_n"))
@@ -140,7 +138,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (lead, status): intervals, closed intervals and whole seconds spent in closed ones."""
-    hist = status_history(derive_lead_events(spark, data_dir))
+    hist = status_history(materialized(derive_lead_events(spark, data_dir)))
     closed = F.col("StatusStartDate").isNotNull() & F.col("StatusEndDate").isNotNull()
     return hist.groupBy("LeadID", "Status").agg(
         F.count(F.lit(1)).alias("intervals"),
@@ -152,10 +150,8 @@ def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reassignment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lead: events, distinct agents, agent changes between events, first and last agent."""
-    hist = agent_history(derive_lead_events(spark, data_dir))
-    ev = hist.select("LeadID", "StockCode", F.col("AssignmentStartDate").alias("InvoiceDate"),
-                     "AssignedAgent")
-    nb = ordered_neighbours(ev, "LeadID", EVENT_ORDER, next_cols=["AssignedAgent"])
+    ev = derive_lead_events(spark, data_dir).select("LeadID", "StockCode", "InvoiceDate", "AssignedAgent")
+    nb = ordered_neighbours(materialized(ev), "LeadID", EVENT_ORDER, next_cols=["AssignedAgent"])
     changed = ~F.col("_is_last") & ~F.col("AssignedAgent").eqNullSafe(F.col("_next_AssignedAgent"))
     order = F.struct("InvoiceDate", "StockCode")
     per_agent = nb.groupBy("LeadID", "AssignedAgent").agg(
@@ -358,7 +354,7 @@ def lead_engagement_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
     """
     from changeflow.plans.gold import leaderboard
 
-    return leaderboard(current_from_feed(spark, data_dir))
+    return leaderboard(materialized(current_from_feed(spark, data_dir)))
 
 
 # -- reference SQL (DuckDB, tables as views under their names) -------------------

@@ -27,6 +27,7 @@ from changeflow.operators.changes import (
     next_cursor, overwrite_changes, upsert,
 )
 from changeflow.operators.dedupe import keep_greatest
+from changeflow.operators.sequence import materialized
 from changeflow.sources.tables import Warehouse, work_root
 
 KEY = ["InvoiceNo", "StockCode"]
@@ -278,7 +279,11 @@ def build_silver(spark: SparkSession, bronze_feed: DataFrame, silver: Warehouse,
     rows = clean_bronze_changes(changes_from(bronze_feed, 0))
     version = silver.next_feed_version("silver")
     stamp = at or dt.datetime.now().replace(microsecond=0)
-    change = overwrite_changes(silver.table("silver"), rows, version, stamp)
+    old = silver.table("silver")
+
+    def change(written: dict) -> DataFrame:
+        return overwrite_changes(old, written["silver"], version, stamp)
+
     return silver.publish(tables={"silver": rows}, feeds={"silver": (change, [version])})
 
 
@@ -303,7 +308,7 @@ def upsert_silver_batch(spark: SparkSession, bronze_feed: DataFrame, silver: War
     top = batch_feed.agg(F.max("_commit_version")).first()[0]
     if top is None:
         return None
-    batch = clean_bronze_changes(batch_feed)
+    batch = materialized(clean_bronze_changes(batch_feed))
     old = silver.table("silver", schemas.SILVER)
     new = upsert(old, batch, KEY, null_safe=True, check_keys=False)
     version = silver.next_feed_version("silver")

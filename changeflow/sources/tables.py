@@ -151,13 +151,16 @@ class Warehouse:
     # -- writing -----------------------------------------------------------
 
     def publish(self, tables: Mapping[str, DataFrame] | None = None,
-                feeds: Mapping[str, tuple[DataFrame, list[int]]] | None = None,
+                feeds: Mapping[str, tuple[DataFrame | Callable[[dict], DataFrame], list[int]]] | None = None,
                 cursor: int | None = None,
                 before_commit: Callable[[], None] | None = None) -> dict:
         """Write new table versions and feed segments, then publish them with ``cursor``.
 
-        ``feeds`` maps a table name to (rows, versions they carry).  Tables not
-        named keep their published version; ``cursor`` None keeps the cursor.
+        ``feeds`` maps a table name to (rows, versions they carry); rows may
+        also be a function of the just-written tables (name to DataFrame read
+        back from Parquet), so a feed derived from a new table version does
+        not recompute it.  Tables not named keep their published version;
+        ``cursor`` None keeps the cursor.
         ``before_commit`` runs after every write and before the commit; if it
         raises, nothing becomes visible.
         """
@@ -166,12 +169,16 @@ class Warehouse:
         token = uuid.uuid4().hex[:8]
         folder = f"run-{run:08d}-{token}"
         new_tables = dict(prev["tables"])
+        written = {}
         for name, df in (tables or {}).items():
             path = f"{self.root}/tables/{name}/{folder}"
             df.write.mode("errorifexists").parquet(path)
             new_tables[name] = path
+            written[name] = self.spark.read.schema(df.schema).parquet(path)
         new_feeds = {k: list(v) for k, v in prev["feeds"].items()}
         for name, (df, versions) in (feeds or {}).items():
+            if callable(df):
+                df = df(written)
             path = f"{self.root}/feeds/{name}/{folder}"
             df.write.mode("errorifexists").parquet(path)
             new_feeds.setdefault(name, []).append({"path": path, "versions": sorted(versions)})
