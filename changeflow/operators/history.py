@@ -83,6 +83,38 @@ def agent_history(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, **split)
     )
 
 
+def event_neighbours(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, **split) -> DataFrame:
+    """Each lead event with the previous and next event times and a last-event flag.
+
+    One neighbour pass serves the status history, the agent history and the
+    SLA rows built from the same events (see :func:`histories_from_neighbours`).
+    """
+    ev = events.select("LeadID", "StockCode", "Status", "AssignedAgent", "InvoiceDate")
+    return ordered_neighbours(ev, "LeadID", EVENT_ORDER, next_cols=["InvoiceDate"],
+                              prev_cols=["InvoiceDate"], hot_rows=hot_rows, **split)
+
+
+def histories_from_neighbours(nb: DataFrame, max_days: int = 2) -> dict[str, DataFrame]:
+    """Status history, agent history and SLA rows projected from :func:`event_neighbours`.
+
+    Event order is total within a lead, so the SLA order (start, StockCode,
+    ...) agrees with it and the previous event is the previous assignment.
+    """
+    end = F.col("_next_InvoiceDate")
+    status = nb.select(
+        "LeadID", "StockCode", "Status", F.col("InvoiceDate").alias("StatusStartDate"),
+        end.alias("StatusEndDate"), F.col("_is_last").alias("IsActive"), F.col("_is_last").alias("IsLastStatus"))
+    agent_cols = [
+        "LeadID", "StockCode", "AssignedAgent", F.col("InvoiceDate").alias("AssignmentStartDate"),
+        end.alias("AssignmentEndDate"), F.col("_is_last").alias("IsLastAssignedAgent")]
+    agents = nb.select(*agent_cols)
+    prev = F.col("_prev_InvoiceDate")
+    gap = F.datediff(F.to_date("InvoiceDate"), F.to_date(prev)).cast("int")
+    sla = nb.select(*agent_cols, prev.alias("prev_assign_date"), gap.alias("days_since_last_assign"),
+                    (gap > F.lit(max_days)).alias("SLA_breach"))
+    return {"status_history": status, "agent_history": agents, "sla_report": sla}
+
+
 def reflag_last(history: DataFrame, order: Sequence[str], flags: Sequence[str],
                 key: str = "LeadID", hot_rows: int = DEFAULT_HOT_ROWS, **split) -> DataFrame:
     """Set each of ``flags`` true on exactly the last row of each key in ``order``, false elsewhere.

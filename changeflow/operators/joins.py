@@ -91,14 +91,17 @@ def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
 
 def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
                 broadcast_rows: int = BROADCAST_ROWS, null_safe: bool = False,
-                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                hot_rows: int = DEFAULT_HOT_ROWS, small_rows: int | None = None) -> DataFrame:
     """Join a large table to a keyed lookup side, choosing the plan by measured size.
 
-    The lookup side is counted first; within ``broadcast_rows`` it is broadcast
-    (no shuffle of ``big`` at all), beyond it the join shuffles with hot keys
+    The lookup side is counted first (or ``small_rows`` is trusted when the
+    caller already knows it); within ``broadcast_rows`` it is broadcast (no
+    shuffle of ``big`` at all), beyond it the join shuffles with hot keys
     salted.  Output columns are ``big``'s followed by ``small``'s non-key ones.
     """
-    if small.count() <= broadcast_rows:
+    if small_rows is None:
+        small_rows = small.count()
+    if small_rows <= broadcast_rows:
         s = F.broadcast(_renamed(small, "_r_"))
         joined = big.join(s, _condition(big, s, [(k, "_r_" + k) for k in on], null_safe), how)
         if how in ("left_semi", "left_anti"):

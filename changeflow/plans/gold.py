@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from changeflow import schemas
 from changeflow.operators.changes import changes_from, diff_changes, keep_upserts, overwrite_changes, upsert
 from changeflow.operators.history import (
-    agent_history, current_snapshot, lead_events, reflag_late_agent, reflag_late_status,
-    repair_agent_flags, repair_status_flags, sla_report, status_history,
+    agent_history, current_snapshot, event_neighbours, histories_from_neighbours, lead_events,
+    reflag_late_agent, reflag_late_status, repair_agent_flags, repair_status_flags, sla_report,
+    status_history,
 )
 from changeflow.operators.joins import lookup_join
 from changeflow.operators.ranking import rank_by_score
@@ -25,9 +26,6 @@ from changeflow.operators.sequence import materialized
 from changeflow.plans.silver import LEAD_EVENTS_SQL_CTE, read, silver_state
 from changeflow.sources.tables import RunStopped, Warehouse, work_root
 
-GOLD_TABLES = ("current", "status_history", "agent_history")
-
-
 def derive_lead_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead events of the silver state folded from the whole silver feed."""
     return lead_events(silver_state(read(spark, data_dir, "silver_feed")))
@@ -46,17 +44,18 @@ def lead_agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- incremental refresh ---------------------------------------------------------
 
 
-def _replace_leads(stored: DataFrame | None, touched: DataFrame, fresh: DataFrame) -> DataFrame:
+def _replace_leads(stored: DataFrame | None, touched: DataFrame, fresh: DataFrame,
+                   touched_rows: int | None = None) -> DataFrame:
     """Stored rows of untouched leads plus the fresh rows of touched leads."""
     if stored is None:
         return fresh
-    kept = lookup_join(stored, touched, ["LeadID"], "left_anti")
+    kept = lookup_join(stored, touched, ["LeadID"], "left_anti", small_rows=touched_rows)
     return kept.unionByName(fresh.select(*stored.columns))
 
 
 def refresh_gold(spark: SparkSession, silver_feed: DataFrame, gold: Warehouse,
                  until_version: int | None = None, with_sla: bool = False,
-                 before_commit=None) -> dict | None:
+                 before_commit=None, silver_table: DataFrame | None = None) -> dict | None:
     """One incremental gold run from the published cursor (0 if none).
 
     Reads feed versions from the cursor up to ``until_version`` (all if None),
@@ -65,6 +64,10 @@ def refresh_gold(spark: SparkSession, silver_feed: DataFrame, gold: Warehouse,
     (and the SLA report with ``with_sla``), and publishes the outputs with
     the cursor, the highest version read plus one.  Returns the commit, or
     None when there are no new changes (nothing is written).
+
+    The silver rows come from folding the feed, or from ``silver_table`` when
+    given: the published silver table matching the feed's newest version,
+    which saves rereading the feed's history on every run.
     """
     cursor = gold.cursor(0)
     batch = changes_from(silver_feed, cursor, until_version)
@@ -74,18 +77,20 @@ def refresh_gold(spark: SparkSession, silver_feed: DataFrame, gold: Warehouse,
     new_cursor = int(top) + 1
     touched = keep_upserts(batch).select(F.col("InvoiceNo").alias("LeadID")).distinct()
     touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
-    upto = silver_feed.where(F.col("_commit_version") < new_cursor)
-    rows = lookup_join(upto, touched.withColumnRenamed("LeadID", "InvoiceNo"), ["InvoiceNo"], "left_semi")
-    events = materialized(lead_events(silver_state(rows)))
+    n = touched.count()
+    leads = touched.withColumnRenamed("LeadID", "InvoiceNo")
+    if silver_table is not None:
+        state = lookup_join(silver_table, leads, ["InvoiceNo"], "left_semi", small_rows=n)
+    else:
+        upto = silver_feed.where(F.col("_commit_version") < new_cursor)
+        state = silver_state(lookup_join(upto, leads, ["InvoiceNo"], "left_semi", small_rows=n))
+    events = materialized(lead_events(state))
     try:
-        agents = agent_history(events)
-        tables = {
-            "current": _replace_leads(gold.table("current"), touched, current_snapshot(events)),
-            "status_history": _replace_leads(gold.table("status_history"), touched, status_history(events)),
-            "agent_history": _replace_leads(gold.table("agent_history"), touched, agents),
-        }
-        if with_sla:
-            tables["sla_report"] = _replace_leads(gold.table("sla_report"), touched, sla_report(agents))
+        fresh = histories_from_neighbours(materialized(event_neighbours(events)))
+        names = ["status_history", "agent_history"] + (["sla_report"] if with_sla else [])
+        tables = {"current": _replace_leads(gold.table("current"), touched, current_snapshot(events), n)}
+        for name in names:
+            tables[name] = _replace_leads(gold.table(name), touched, fresh[name], n)
         return gold.publish(tables=tables, cursor=new_cursor, before_commit=before_commit)
     finally:
         touched.unpersist()

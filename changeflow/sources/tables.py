@@ -128,9 +128,15 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(entry)
 
-    def feed(self, name: str, schema: T.StructType) -> DataFrame:
-        """All published change-feed rows of a table (empty with ``schema`` if none)."""
+    def feed(self, name: str, schema: T.StructType, from_version: int | None = None) -> DataFrame:
+        """Published change-feed rows of a table (empty with ``schema`` if none).
+
+        With ``from_version``, only segments holding that version or later are
+        read, so an incremental reader never lists or scans older files.
+        """
         segments = self.state()["feeds"].get(name, [])
+        if from_version is not None:
+            segments = [s for s in segments if s["versions"] and max(s["versions"]) >= from_version]
         if not segments:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[s["path"] for s in segments])

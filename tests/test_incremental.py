@@ -45,3 +45,16 @@ def test_silver_split_equals_full_rebuild(spark, sf0001, tmp_path):
     from changeflow.plans.silver import silver_state
     folded = silver_state(split.feed("silver", schemas.SILVER_FEED))
     assert normalized(folded.collect()) == normalized(split.table("silver").collect())
+
+
+def test_gold_from_published_silver_table_equals_folding_the_feed(spark, sf0001, tmp_path):
+    from changeflow.plans.silver import silver_state
+    feed = read(spark, sf0001, "silver_feed")
+    folded = Warehouse(spark, str(tmp_path / "folded"))
+    refresh_gold(spark, feed, folded, until_version=6)
+    refresh_gold(spark, feed, folded)
+    from_table = Warehouse(spark, str(tmp_path / "table"))
+    refresh_gold(spark, feed, from_table, until_version=6,
+                 silver_table=silver_state(feed.where("_commit_version <= 6")))
+    refresh_gold(spark, feed, from_table, silver_table=silver_state(feed))
+    assert _tables(from_table, GOLD[:3]) == _tables(folded, GOLD[:3])
