@@ -338,7 +338,7 @@ def snapshot_history_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
                                         "CurrentAgent", "history_agent")
 
 
-# -- reference SQL (DuckDB, tables as views under their names) -------------------
+# -- expected-result SQL (DuckDB, tables as views under their names) -------------------
 
 
 

@@ -19,7 +19,7 @@ from changeflow.plans.gold import (
 )
 from changeflow.plans.silver import LEAD_EVENTS_SQL_CTE, SILVER_STATE_SQL_CTE, read, silver_state
 
-REFERENCE_TIME = "2025-01-01 00:00:00"
+AS_OF_TIME = "2025-01-01 00:00:00"
 
 
 def line_value() -> Column:
@@ -218,7 +218,7 @@ def daily_lead_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("new_leads", F.lit(0)).cast("long").alias("new_leads"))
 
 
-def stale_open_leads(spark: SparkSession, data_dir: str, at: str = REFERENCE_TIME,
+def stale_open_leads(spark: SparkSession, data_dir: str, at: str = AS_OF_TIME,
                      idle_days: int = 30) -> DataFrame:
     """Leads still NEW whose last activity is more than ``idle_days`` before ``at``."""
     t = F.lit(at).cast("timestamp_ntz")
@@ -357,7 +357,7 @@ def lead_engagement_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
     return leaderboard(materialized(current_from_feed(spark, data_dir)))
 
 
-# -- reference SQL (DuckDB, tables as views under their names) -------------------
+# -- expected-result SQL (DuckDB, tables as views under their names) -------------------
 
 
 _EVENT_ASC = "InvoiceDate ASC NULLS FIRST, StockCode ASC NULLS FIRST"

@@ -337,7 +337,7 @@ def silver_incremental_upsert(spark: SparkSession, data_dir: str, runs: tuple[in
     return wh.table("silver")
 
 
-# -- reference SQL (DuckDB, tables as views under their names) -------------------
+# -- expected-result SQL (DuckDB, tables as views under their names) -------------------
 # Each constant states a query's result independently of the Spark plan; the
 # tests run it in DuckDB over the same tables and compare.
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ SLOW = {"gold_replay_each_version": (gold.gold_replay_each_version, gold.GOLD_RE
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_expected_sql(spark, sf001, name):
     query, sql = CASES[name]
     df = query(spark, sf001)
     assert_same_rows(df, duck(sf001).execute(sql).fetchall())
@@ -76,11 +76,11 @@ def test_matches_reference_sql(spark, sf001, name):
                                   "repair_status_flags", "quarantine_bad_lines", "customer_revenue",
                                   "silver_from_bronze_feed", "history_consistency_check",
                                   "gold_refine_and_rank", "reassignment_counts", "type_bronze_lines"])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, odd_dir), duck(odd_dir).execute(sql).fetchall())
 
 
-def test_replay_each_version_matches_reference_sql(spark, sf0001):
+def test_replay_each_version_matches_expected_sql(spark, sf0001):
     query, sql = SLOW["gold_replay_each_version"]
     assert_same_rows(query(spark, sf0001), duck(sf0001).execute(sql).fetchall())
