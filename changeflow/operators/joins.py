@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A key with more rows than this is split over several tasks.
 DEFAULT_HOT_ROWS = 200_000
@@ -23,6 +24,8 @@ MAX_HOT_KEYS = 10_000
 DEFAULT_SALTS = 32
 # Rows a lookup side may hold to be broadcast without a shuffle.
 BROADCAST_ROWS = 2_000_000
+# Estimated bytes a lookup side may hold to be broadcast.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
@@ -34,6 +37,19 @@ def _condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str
     return cond
 
 
+def _row_bytes(schema: T.StructType) -> int:
+    """A rough in-memory size of one row: 8 bytes per fixed-width field, 32 per text or binary."""
+    size = 8
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            size += _row_bytes(f.dataType)
+        elif isinstance(f.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType)):
+            size += 32
+        else:
+            size += 8
+    return size
+
+
 def _renamed(df: DataFrame, prefix: str) -> DataFrame:
     """``df`` with every column prefixed, so joins with a related plan stay unambiguous."""
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
@@ -95,13 +111,13 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     """Join a large table to a keyed lookup side, choosing the plan by measured size.
 
     The lookup side is counted first (or ``small_rows`` is trusted when the
-    caller already knows it); within ``broadcast_rows`` it is broadcast (no
-    shuffle of ``big`` at all), beyond it the join shuffles with hot keys
-    salted.  Output columns are ``big``'s followed by ``small``'s non-key ones.
+    caller already knows it); within ``broadcast_rows`` rows and an estimated
+    ``BROADCAST_BYTES`` it is broadcast (no shuffle of ``big`` at all), beyond
+    that the join shuffles with hot keys salted.  Output columns are ``big``'s followed by ``small``'s non-key ones.
     """
     if small_rows is None:
         small_rows = small.count()
-    if small_rows <= broadcast_rows:
+    if small_rows <= broadcast_rows and small_rows * _row_bytes(small.schema) <= BROADCAST_BYTES:
         s = F.broadcast(_renamed(small, "_r_"))
         joined = big.join(s, _condition(big, s, [(k, "_r_" + k) for k in on], null_safe), how)
         if how in ("left_semi", "left_anti"):

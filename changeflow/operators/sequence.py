@@ -45,6 +45,21 @@ def _seconds(df: DataFrame, c: str) -> Column:
     return F.col(c).cast("double")
 
 
+def _null_time_segment(df: DataFrame, order: Sequence[str]) -> Column:
+    """Negative segment numbers for a hot key's rows without a time.
+
+    Such rows come first in the order and are ordered among themselves by
+    ``order[1]``.  When that is text, its first two UTF-8 bytes (padded with
+    zero bytes, NULL lowest) give a number that never decreases along the
+    order, so those rows split into up to 65,536 contiguous segments.
+    """
+    if len(order) < 2 or not isinstance(df.schema[order[1]].dataType, T.StringType):
+        return F.lit(-1)
+    head = F.rpad(F.hex(F.substring(F.encode(F.col(order[1]), "UTF-8"), 1, 2)), 4, "0")
+    code = F.conv(head, 16, 10).cast("long")
+    return F.when(F.col(order[1]).isNull(), F.lit(-65538)).otherwise(code - F.lit(65537))
+
+
 def ordered_neighbours(df: DataFrame, key: str, order: Sequence[str],
                        next_cols: Sequence[str] = (), prev_cols: Sequence[str] = (),
                        hot_rows: int = DEFAULT_HOT_ROWS,
@@ -73,7 +88,7 @@ def ordered_neighbours(df: DataFrame, key: str, order: Sequence[str],
 
     width = F.greatest((F.col("_t1") - F.col("_t0")) / F.col("_k"), F.lit(1.0))
     segment = (F.when(F.col("_k").isNull(), F.lit(0))
-               .when(t.isNull(), F.lit(-1))
+               .when(t.isNull(), _null_time_segment(df, order))
                .otherwise(F.least(F.floor((t - F.col("_t0")) / width), F.col("_k") - 1))
                .cast("long"))
     ev = (df.join(F.broadcast(hot), df[key] == F.col("_hk"), "left")
@@ -122,4 +137,7 @@ def materialized(df: DataFrame) -> DataFrame:
     derivation, writing it once is cheaper than recomputing it per branch,
     and the reliable checkpoint also survives the loss of executors.
     """
+    from changeflow.sources.tables import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -30,21 +30,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def work_root(spark: SparkSession) -> str:
-    """A fresh folder for one job's tables, under the session's checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, registered with the SparkContext.
 
     The cluster names its shared folder in ``spark.checkpoint.dir``; when the
     setting is missing on a local session, a folder of our own is created and
-    registered as the checkpoint folder.  A cluster without the setting is an
-    error rather than a silent machine-local fallback.
+    registered.  A cluster without the setting is an error rather than a
+    silent machine-local fallback.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="changeflow-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
+
+
+def work_root(spark: SparkSession) -> str:
+    """A fresh folder for one job's tables, under the session's checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     return f"{root.rstrip('/')}/changeflow-{uuid.uuid4().hex[:12]}"
 
 

@@ -64,3 +64,20 @@ def test_distributed_rank_equals_window_rank(spark, sf001):
     for limit, rows in ((10**6, 10**6), (0, 0)):
         got = rank_by_score(cur, "s", single_task_limit=limit, broadcast_rows=rows)
         assert normalized(got.select("LeadID", "rank", "dense_rank").collect()) == normalized(expected.collect())
+
+
+def test_hot_lead_without_times_splits_and_matches_plain_window(spark):
+    # Made-up events: one lead with many rows lacking a time, plus a few dated rows.
+    rows = [("L1", f"{c}{i:03d}", None) for c in "ABCDEFGH" for i in range(25)]
+    rows += [("L1", "Z1", "2024-01-01 00:00:00"), ("L1", None, None), ("L2", "A", None)]
+    ev = spark.createDataFrame(rows, "LeadID string, StockCode string, t string").selectExpr(
+        "LeadID", "StockCode", "CAST(t AS TIMESTAMP_NTZ) AS InvoiceDate")
+    w = Window.partitionBy("LeadID").orderBy(F.col("InvoiceDate").asc_nulls_first(),
+                                             F.col("StockCode").asc_nulls_first())
+    plain = ev.select("LeadID", "StockCode", F.lead("StockCode").over(w).alias("n"),
+                      F.lag("StockCode").over(w).alias("p"), F.lead(F.lit(1)).over(w).isNull().alias("last"))
+    split = ordered_neighbours(ev, "LeadID", EVENT_ORDER, next_cols=["StockCode"], prev_cols=["StockCode"],
+                               hot_rows=10, segment_rows=5)
+    got = split.select("LeadID", "StockCode", F.col("_next_StockCode").alias("n"),
+                       F.col("_prev_StockCode").alias("p"), F.col("_is_last").alias("last"))
+    assert normalized(got.collect()) == normalized(plain.collect())
