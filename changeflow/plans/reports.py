@@ -357,6 +357,44 @@ def lead_engagement_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
     return leaderboard(materialized(current_from_feed(spark, data_dir)))
 
 
+def silver_delete_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines deleted upstream after their last upsert, which silver still keeps.
+
+    Silver ignores deletes, so a line removed from bronze stays; this lists
+    each such (InvoiceNo, StockCode) with its last upsert and last delete
+    version, from one grouped pass over the bronze feed.
+    """
+    feed = read(spark, data_dir, "bronze_feed").where(F.col("InvoiceNo").isNotNull())
+    v = F.col("_commit_version")
+    per_key = feed.groupBy("InvoiceNo", "StockCode").agg(
+        F.max(F.when(F.col("_change_type").isin("insert", "update_postimage"), v)).alias("last_upsert_version"),
+        F.max(F.when(F.col("_change_type") == "delete", v)).alias("last_delete_version"),
+    )
+    return per_key.where(F.col("last_upsert_version").isNotNull()
+                         & (F.col("last_delete_version") > F.col("last_upsert_version")))
+
+
+REACTIVATION_DAYS = 30
+
+
+def lead_reactivations(spark: SparkSession, data_dir: str, idle_days: int = REACTIVATION_DAYS) -> DataFrame:
+    """Per month: lead events that came more than ``idle_days`` after the lead's previous dated event.
+
+    Counts such reactivations, the distinct leads reactivated and how many of
+    the returning events were qualified.
+    """
+    ev = derive_lead_events(spark, data_dir).where(F.col("InvoiceDate").isNotNull()).select(
+        "LeadID", "StockCode", "InvoiceDate", "Status")
+    nb = ordered_neighbours(materialized(ev), "LeadID", EVENT_ORDER, prev_cols=["InvoiceDate"])
+    back = nb.where(F.col("_prev_InvoiceDate").isNotNull()
+                    & (F.col("InvoiceDate") > F.col("_prev_InvoiceDate") + F.expr(f"INTERVAL {idle_days} DAYS")))
+    per_lead = back.groupBy(F.trunc(F.to_date("InvoiceDate"), "month").alias("month"), "LeadID").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("Status") == "QUALIFIED", 1)).alias("_q"))
+    return per_lead.groupBy("month").agg(
+        F.sum("_n").cast("long").alias("reactivations"), F.count(F.lit(1)).alias("leads"),
+        F.sum("_q").cast("long").alias("qualified"))
+
+
 # -- expected-result SQL (DuckDB, tables as views under their names) -------------------
 
 
@@ -506,3 +544,22 @@ FROM s WHERE SLA_breach IS NOT NULL GROUP BY month
 """
 
 LEAD_ENGAGEMENT_LEADERBOARD_SQL = "WITH lead_current AS (" + CURRENT_SNAPSHOT_SQL + ") " + LEADERBOARD_SQL
+
+SILVER_DELETE_AUDIT_SQL = """
+SELECT InvoiceNo, StockCode,
+       max(_commit_version) FILTER (WHERE _change_type IN ('insert', 'update_postimage')) AS last_upsert_version,
+       max(_commit_version) FILTER (WHERE _change_type = 'delete') AS last_delete_version
+FROM bronze_feed WHERE InvoiceNo IS NOT NULL
+GROUP BY InvoiceNo, StockCode
+HAVING last_upsert_version IS NOT NULL AND last_delete_version > last_upsert_version
+"""
+
+LEAD_REACTIVATIONS_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + f""",
+d AS (SELECT LeadID, InvoiceDate, Status,
+             lag(InvoiceDate) OVER (PARTITION BY LeadID ORDER BY {_EVENT_ASC}) AS prev
+      FROM lead_events WHERE InvoiceDate IS NOT NULL)
+SELECT CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, count(*) AS reactivations,
+       count(DISTINCT LeadID) AS leads, count(*) FILTER (WHERE Status = 'QUALIFIED') AS qualified
+FROM d WHERE prev IS NOT NULL AND InvoiceDate > prev + INTERVAL 30 DAY
+GROUP BY month
+"""

@@ -60,6 +60,8 @@ CASES = {
     "customer_performance": (reports.customer_performance, reports.CUSTOMER_PERFORMANCE_SQL),
     "lead_engagement_leaderboard": (reports.lead_engagement_leaderboard,
                                     reports.LEAD_ENGAGEMENT_LEADERBOARD_SQL),
+    "silver_delete_audit": (reports.silver_delete_audit, reports.SILVER_DELETE_AUDIT_SQL),
+    "lead_reactivations": (reports.lead_reactivations, reports.LEAD_REACTIVATIONS_SQL),
 }
 
 SLOW = {"gold_replay_each_version": (gold.gold_replay_each_version, gold.GOLD_REPLAY_RUNS_SQL)}
