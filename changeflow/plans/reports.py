@@ -374,7 +374,7 @@ def silver_delete_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                          & (F.col("last_delete_version") > F.col("last_upsert_version")))
 
 
-REACTIVATION_DAYS = 30
+REACTIVATION_DAYS = 3
 
 
 def lead_reactivations(spark: SparkSession, data_dir: str, idle_days: int = REACTIVATION_DAYS) -> DataFrame:
@@ -560,6 +560,6 @@ d AS (SELECT LeadID, InvoiceDate, Status,
       FROM lead_events WHERE InvoiceDate IS NOT NULL)
 SELECT CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, count(*) AS reactivations,
        count(DISTINCT LeadID) AS leads, count(*) FILTER (WHERE Status = 'QUALIFIED') AS qualified
-FROM d WHERE prev IS NOT NULL AND InvoiceDate > prev + INTERVAL 30 DAY
+FROM d WHERE prev IS NOT NULL AND InvoiceDate > prev + INTERVAL 3 DAY
 GROUP BY month
 """
