@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import schemas
-from changeflow.operators.changes import changes_from, diff_changes, keep_upserts, overwrite_changes, upsert
+from changeflow.operators.changes import diff_changes, keep_upserts, overwrite_changes
 from changeflow.operators.history import (
     agent_history, current_snapshot, event_neighbours, histories_from_neighbours, lead_events,
     reflag_late_agent, reflag_late_status, repair_agent_flags, repair_status_flags, sla_report,
@@ -23,6 +23,7 @@ from changeflow.operators.history import (
 from changeflow.operators.joins import lookup_join
 from changeflow.operators.ranking import rank_by_score
 from changeflow.operators.sequence import materialized
+from changeflow.plans.incremental import create_or_upsert, incremental_run
 from changeflow.plans.silver import LEAD_EVENTS_SQL_CTE, read, silver_state
 from changeflow.sources.tables import RunStopped, Warehouse, work_root
 
@@ -69,31 +70,32 @@ def refresh_gold(spark: SparkSession, silver_feed: DataFrame, gold: Warehouse,
     given: the published silver table matching the feed's newest version,
     which saves rereading the feed's history on every run.
     """
-    cursor = gold.cursor(0)
-    batch = changes_from(silver_feed, cursor, until_version)
-    top = batch.agg(F.max("_commit_version")).first()[0]
-    if top is None:
-        return None
-    new_cursor = int(top) + 1
-    touched = keep_upserts(batch).select(F.col("InvoiceNo").alias("LeadID")).distinct()
-    touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
-    n = touched.count()
-    leads = touched.withColumnRenamed("LeadID", "InvoiceNo")
-    if silver_table is not None:
-        state = lookup_join(silver_table, leads, ["InvoiceNo"], "left_semi", small_rows=n)
-    else:
-        upto = silver_feed.where(F.col("_commit_version") < new_cursor)
-        state = silver_state(lookup_join(upto, leads, ["InvoiceNo"], "left_semi", small_rows=n))
-    events = materialized(lead_events(state))
-    try:
+    cached: list[DataFrame] = []
+
+    def step(batch: DataFrame, new_cursor: int) -> dict[str, DataFrame]:
+        touched = keep_upserts(batch).select(F.col("InvoiceNo").alias("LeadID")).distinct()
+        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(touched)
+        n = touched.count()
+        leads = touched.withColumnRenamed("LeadID", "InvoiceNo")
+        if silver_table is not None:
+            state = lookup_join(silver_table, leads, ["InvoiceNo"], "left_semi", small_rows=n)
+        else:
+            upto = silver_feed.where(F.col("_commit_version") < new_cursor)
+            state = silver_state(lookup_join(upto, leads, ["InvoiceNo"], "left_semi", small_rows=n))
+        events = materialized(lead_events(state))
         fresh = histories_from_neighbours(materialized(event_neighbours(events)))
         names = ["status_history", "agent_history"] + (["sla_report"] if with_sla else [])
         tables = {"current": _replace_leads(gold.table("current"), touched, current_snapshot(events), n)}
         for name in names:
             tables[name] = _replace_leads(gold.table(name), touched, fresh[name], n)
-        return gold.publish(tables=tables, cursor=new_cursor, before_commit=before_commit)
+        return tables
+
+    try:
+        return incremental_run(gold, silver_feed, step, until_version, before_commit)
     finally:
-        touched.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 def gold_refresh_from_silver_feed(spark: SparkSession, data_dir: str,
@@ -250,9 +252,8 @@ def lead_sla_report(spark: SparkSession, data_dir: str, out_root: str | None = N
 def upsert_lead_current(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Create or upsert the snapshot by LeadID with a batch of new snapshot rows."""
     gold = Warehouse(spark, out_root or work_root(spark))
-    gold.publish(tables={"current": read(spark, data_dir, "lead_current")})
-    updates = read(spark, data_dir, "lead_updates")
-    gold.publish(tables={"current": upsert(gold.table("current"), updates, ["LeadID"])})
+    create_or_upsert(gold, "current", read(spark, data_dir, "lead_current"), ["LeadID"])
+    create_or_upsert(gold, "current", read(spark, data_dir, "lead_updates"), ["LeadID"])
     return gold.table("current")
 
 

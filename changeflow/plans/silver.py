@@ -28,6 +28,7 @@ from changeflow.operators.changes import (
 )
 from changeflow.operators.dedupe import keep_greatest
 from changeflow.operators.sequence import materialized
+from changeflow.plans.incremental import incremental_run
 from changeflow.sources.tables import Warehouse, work_root
 
 KEY = ["InvoiceNo", "StockCode"]
@@ -303,23 +304,24 @@ def upsert_silver_batch(spark: SparkSession, bronze_feed: DataFrame, silver: War
     The silver feed gets the keyed changes of the upsert as one version, and
     the new cursor is published with the table.
     """
-    cursor = silver.cursor(0)
-    batch_feed = changes_from(bronze_feed, cursor, until_version)
-    top = batch_feed.agg(F.max("_commit_version")).first()[0]
-    if top is None:
-        return None
-    batch = materialized(clean_bronze_changes(batch_feed))
-    old = silver.table("silver", schemas.SILVER)
-    new = upsert(old, batch, KEY, null_safe=True, check_keys=False)
     version = silver.next_feed_version("silver")
     stamp = at or dt.datetime.now().replace(microsecond=0)
-    if old is None:
-        change = overwrite_changes(None, new, version, stamp)
-    else:
-        touched_old = old.join(batch.select(*KEY), [old[k].eqNullSafe(batch[k]) for k in KEY], "left_semi")
-        change = diff_changes(touched_old, batch, KEY, version, stamp)
-    return silver.publish(tables={"silver": new}, feeds={"silver": (change, [version])},
-                          cursor=int(top) + 1)
+
+    def step(batch_feed: DataFrame, new_cursor: int) -> tuple[dict, dict]:
+        batch = materialized(clean_bronze_changes(batch_feed))
+        old = silver.table("silver", schemas.SILVER)
+        new = upsert(old, batch, KEY, null_safe=True, check_keys=False)
+
+        def change(written: dict) -> DataFrame:
+            if old is None:
+                return overwrite_changes(None, written["silver"], version, stamp)
+            touched_old = old.join(batch.select(*KEY), [old[k].eqNullSafe(batch[k]) for k in KEY],
+                                   "left_semi")
+            return diff_changes(touched_old, batch, KEY, version, stamp)
+
+        return {"silver": new}, {"silver": (change, [version])}
+
+    return incremental_run(silver, bronze_feed, step, until_version)
 
 
 def silver_incremental_upsert(spark: SparkSession, data_dir: str, runs: tuple[int, ...] = (3, 10, 11),
