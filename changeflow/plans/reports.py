@@ -119,7 +119,8 @@ def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_revenue").alias("revenue"),
     )
     rounded = F.round(F.col("revenue").cast("decimal(38,6)"), 2)
-    return rank_by_score(per_customer, rounded, rank_col="revenue_rank", dense_col="_dense").drop("_dense")
+    return rank_by_score(materialized(per_customer), rounded, rank_col="revenue_rank",
+                         dense_col="_dense").drop("_dense")
 
 
 # -- lead activity --------------------------------------------------------------
@@ -291,7 +292,7 @@ def approx_distinct_customers_by_country(spark: SparkSession, data_dir: str) ->
     estimate is small are recounted exactly from their (country, customer)
     pairs, which are few by definition, so small counts carry no error.
     """
-    silver = _silver(spark, data_dir)
+    silver = materialized(_silver(spark, data_dir).select("Country", "CustomerID"))
     est = silver.groupBy("Country").agg(
         F.approx_count_distinct("CustomerID", DISTINCT_RSD).alias("_est"),
         F.count(F.lit(1)).alias("lines"))
