@@ -45,7 +45,7 @@ def lead_agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- incremental refresh ---------------------------------------------------------
 
 
-def _replace_leads(stored: DataFrame | None, touched: DataFrame, fresh: DataFrame,
+def replace_leads(stored: DataFrame | None, touched: DataFrame, fresh: DataFrame,
                    touched_rows: int | None = None) -> DataFrame:
     """Stored rows of untouched leads plus the fresh rows of touched leads."""
     if stored is None:
@@ -86,9 +86,9 @@ def refresh_gold(spark: SparkSession, silver_feed: DataFrame, gold: Warehouse,
         events = materialized(lead_events(state))
         fresh = histories_from_neighbours(materialized(event_neighbours(events)))
         names = ["status_history", "agent_history"] + (["sla_report"] if with_sla else [])
-        tables = {"current": _replace_leads(gold.table("current"), touched, current_snapshot(events), n)}
+        tables = {"current": replace_leads(gold.table("current"), touched, current_snapshot(events), n)}
         for name in names:
-            tables[name] = _replace_leads(gold.table(name), touched, fresh[name], n)
+            tables[name] = replace_leads(gold.table(name), touched, fresh[name], n)
         return tables
 
     try:

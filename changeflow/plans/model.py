@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.operators.joins import lookup_join
+from changeflow.operators.sequence import materialized
 from changeflow.plans.gold import derive_lead_events
 
 FEATURES = ["early_events", "early_qualified_share", "early_quantity", "early_mean_price",
@@ -91,6 +92,6 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def lead_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the silver feed's leads and return scored open leads."""
-    feats = lead_features(derive_lead_events(spark, data_dir)).cache()
+    feats = materialized(lead_features(derive_lead_events(spark, data_dir)))
     model = train(feats)
     return score(model, feats)

@@ -88,3 +88,42 @@ def test_warehouse_publishes_together_and_replaces_from_itself(spark, versions,
     assert wh.cursor() == 3 and _rows(wh.table("t"), ("k", "v")) == [("a", 10), ("b", 20), ("c", 30)]
     wh.publish(tables={"t": v1}, cursor=9)
     assert wh.cursor() == 9 and normalized(wh.table("t").collect()) == normalized(v1.collect())
+
+
+def test_create_or_upsert_creates_then_upserts(spark, versions, tmp_path):
+    from changeflow.plans.incremental import create_or_upsert
+    v0, v1 = versions
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    create_or_upsert(wh, "t", v0, ["k"])
+    assert _rows(wh.table("t"), ("k", "v")) == [("a", 1), ("b", 2), ("c", 3)]
+    create_or_upsert(wh, "t", v1, ["k"])
+    create_or_upsert(wh, "t", v1, ["k"])
+    assert _rows(wh.table("t"), ("k", "v")) == [("a", 1), ("b", 20), ("c", 3), ("d", 4)]
+
+
+def test_incremental_run_publishes_cursor_with_tables_and_skips_when_idle(spark, versions, tmp_path):
+    from changeflow.plans.incremental import incremental_run
+    v0, v1 = versions
+    feed = overwrite_changes(None, v0, 0, AT).unionByName(diff_changes(v0, v1, ["k"], 1, AT))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    seen = []
+
+    def step(batch, new_cursor):
+        seen.append((sorted(r[0] for r in batch.select("_commit_version").distinct().collect()), new_cursor))
+        return {"rows": keep_upserts(batch).select("k", "v")}
+
+    incremental_run(wh, feed, step, until_version=0)
+    incremental_run(wh, feed, step)
+    assert incremental_run(wh, feed, step) is None
+    assert seen == [([0], 1), ([1], 2)] and wh.cursor() == 2
+
+
+def test_quarantine_passes_only_good_rows_on(spark, tmp_path):
+    from changeflow.plans.silver import split_bad_lines, type_lines
+    from tests.fixtures import EDGE_LINES, bronze_frame
+    bad, good = split_bad_lines(bronze_frame(spark))
+    flagged = {(r.InvoiceNo, r.StockCode): r.bad_columns for r in bad.collect()}
+    assert flagged == {("300", "A"): ["Quantity", "InvoiceDate"], ("300", "B"): ["UnitPrice"],
+                       (None, "A"): ["InvoiceNo"]}
+    assert good.count() + bad.count() == len(EDGE_LINES)
+    assert type_lines(good).where(F.col("Quantity").isNull()).count() == 0
