@@ -183,9 +183,9 @@ def splice_late_events(spark: SparkSession, data_dir: str, late_version: int = 1
 
 def import_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...],
                   out_root: str | None = None) -> Warehouse:
-    """A warehouse whose first run publishes copies of the named stored tables."""
+    """A warehouse whose first commit registers the named stored tables (no copy)."""
     wh = Warehouse(spark, out_root or work_root(spark))
-    wh.publish(tables={n: read(spark, data_dir, n) for n in names})
+    wh.register({n: f"{data_dir.rstrip('/')}/{n}.parquet" for n in names})
     return wh
 
 
@@ -210,8 +210,8 @@ def refine_and_rank(gold: Warehouse) -> dict:
 
 def gold_refine_and_rank(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Repair the stored histories' flags and rank the stored snapshot by engagement."""
-    gold = import_tables(spark, data_dir, ("lead_current", "status_history", "agent_history"), out_root)
-    gold.publish(tables={"current": gold.table("lead_current")})
+    gold = import_tables(spark, data_dir, ("status_history", "agent_history"), out_root)
+    gold.register({"current": f"{data_dir.rstrip('/')}/lead_current.parquet"})
     refine_and_rank(gold)
     return gold.table("leaderboard")
 
@@ -251,8 +251,8 @@ def lead_sla_report(spark: SparkSession, data_dir: str, out_root: str | None = N
 
 def upsert_lead_current(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Create or upsert the snapshot by LeadID with a batch of new snapshot rows."""
-    gold = Warehouse(spark, out_root or work_root(spark))
-    create_or_upsert(gold, "current", read(spark, data_dir, "lead_current"), ["LeadID"])
+    gold = import_tables(spark, data_dir, (), out_root)
+    gold.register({"current": f"{data_dir.rstrip('/')}/lead_current.parquet"})
     create_or_upsert(gold, "current", read(spark, data_dir, "lead_updates"), ["LeadID"])
     return gold.table("current")
 

@@ -163,6 +163,19 @@ class Warehouse:
 
     # -- writing -----------------------------------------------------------
 
+    def register(self, tables: Mapping[str, str]) -> dict:
+        """Publish existing Parquet paths as table versions without copying them.
+
+        The paths are only read; a later replacement of such a table writes a
+        new folder, so the registered files are never changed.
+        """
+        prev = self.state()
+        run = prev["run"] + 1
+        commit = {"run": run, "tables": {**prev["tables"], **dict(tables)}, "feeds": prev["feeds"],
+                  "cursor": prev.get("cursor")}
+        self._files.publish_text(f"{self.root}/_commits/{run:08d}.json", json.dumps(commit, indent=1))
+        return commit
+
     def publish(self, tables: Mapping[str, DataFrame] | None = None,
                 feeds: Mapping[str, tuple[DataFrame | Callable[[dict], DataFrame], list[int]]] | None = None,
                 cursor: int | None = None,

@@ -127,3 +127,14 @@ def test_quarantine_passes_only_good_rows_on(spark, tmp_path):
                        (None, "A"): ["InvoiceNo"]}
     assert good.count() + bad.count() == len(EDGE_LINES)
     assert type_lines(good).where(F.col("Quantity").isNull()).count() == 0
+
+
+def test_registered_tables_are_read_in_place_and_never_changed(spark, versions, tmp_path):
+    v0, _ = versions
+    source = str(tmp_path / "given.parquet")
+    v0.write.parquet(source)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.register({"t": source})
+    wh.publish(tables={"t": wh.table("t").withColumn("v", F.col("v") + 1)})
+    assert _rows(wh.table("t"), ("k", "v")) == [("a", 2), ("b", 3), ("c", 4)]
+    assert _rows(spark.read.parquet(source), ("k", "v")) == [("a", 1), ("b", 2), ("c", 3)]
