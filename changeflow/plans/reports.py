@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.functions.money import LINE_VALUE_SQL, as_money, line_value
 from changeflow.operators.history import EVENT_ORDER, sla_report, status_history
 from changeflow.operators.ranking import rank_by_score
 from changeflow.operators.sequence import materialized, ordered_neighbours
@@ -22,11 +23,6 @@ from changeflow.plans.silver import LEAD_EVENTS_SQL_CTE, SILVER_STATE_SQL_CTE, r
 AS_OF_TIME = "2025-01-01 00:00:00"
 
 
-def line_value() -> Column:
-    """Quantity x UnitPrice, NULL unless both are known."""
-    return F.col("Quantity") * F.col("UnitPrice")
-
-
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_state(read(spark, data_dir, "silver_feed"))
 
@@ -43,7 +39,7 @@ def invoice_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver(spark, data_dir).groupBy("InvoiceNo").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("Quantity").cast("long").alias("total_quantity"),
-        F.sum(line_value()).alias("revenue"),
+        as_money(F.sum(line_value())).alias("revenue"),
     )
 
 
@@ -65,8 +61,8 @@ def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_invoice.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("invoices"),
         F.sum("_lines").cast("long").alias("lines"),
-        F.sum("_revenue").alias("revenue"),
-        F.coalesce(F.sum("_returned"), F.lit(0.0)).alias("returned_value"),
+        as_money(F.sum("_revenue")).alias("revenue"),
+        F.coalesce(as_money(F.sum("_returned")), F.lit(0.0)).alias("returned_value"),
         F.min("_first").alias("first_purchase"),
         F.max("_last").alias("last_purchase"),
     )
@@ -81,7 +77,7 @@ def country_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_customer.groupBy("Country", "month").agg(
         F.sum("_lines").cast("long").alias("lines"),
         F.count("CustomerID").alias("customers"),
-        F.sum("_revenue").alias("revenue"),
+        as_money(F.sum("_revenue")).alias("revenue"),
     )
 
 
@@ -116,11 +112,12 @@ def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_events").cast("long").alias("events"),
         F.sum("_qualified").cast("long").alias("qualified_events"),
         F.sum("_engagement").cast("long").alias("engagement"),
-        F.sum("_revenue").alias("revenue"),
+        F.sum("_revenue").alias("_exact"),
     )
-    rounded = F.round(F.col("revenue").cast("decimal(38,6)"), 2)
-    return rank_by_score(materialized(per_customer), rounded, rank_col="revenue_rank",
-                         dense_col="_dense").drop("_dense")
+    ranked = rank_by_score(materialized(per_customer), F.round(F.col("_exact"), 2), rank_col="revenue_rank",
+                           dense_col="_dense")
+    return ranked.select("CustomerID", "leads", "events", "qualified_events", "engagement",
+                         as_money(F.col("_exact")).alias("revenue"), "revenue_rank")
 
 
 # -- lead activity --------------------------------------------------------------
@@ -409,24 +406,27 @@ def _whole_seconds(start: str, end: str) -> str:
 
 INVOICE_REVENUE_SQL = "WITH " + SILVER_STATE_SQL_CTE + """
 SELECT InvoiceNo, count(*) AS line_count, CAST(sum(Quantity) AS BIGINT) AS total_quantity,
-       sum(Quantity * UnitPrice) AS revenue
+       CAST(sum(LINE_VALUE) AS DOUBLE) AS revenue
 FROM silver_state GROUP BY InvoiceNo
 """
+INVOICE_REVENUE_SQL = INVOICE_REVENUE_SQL.replace("LINE_VALUE", LINE_VALUE_SQL)
 
 CUSTOMER_REVENUE_SQL = "WITH " + SILVER_STATE_SQL_CTE + """
 SELECT CustomerID, count(DISTINCT InvoiceNo) AS invoices, count(*) AS lines,
-       sum(Quantity * UnitPrice) AS revenue,
-       COALESCE(sum(abs(Quantity * UnitPrice)) FILTER (WHERE Quantity < 0 AND UnitPrice IS NOT NULL), 0.0)
+       CAST(sum(LINE_VALUE) AS DOUBLE) AS revenue,
+       COALESCE(CAST(sum(abs(LINE_VALUE)) FILTER (WHERE Quantity < 0 AND UnitPrice IS NOT NULL) AS DOUBLE), 0.0)
          AS returned_value,
        min(InvoiceDate) AS first_purchase, max(InvoiceDate) AS last_purchase
 FROM silver_state GROUP BY CustomerID
 """
+CUSTOMER_REVENUE_SQL = CUSTOMER_REVENUE_SQL.replace("LINE_VALUE", LINE_VALUE_SQL)
 
 COUNTRY_MONTHLY_REVENUE_SQL = "WITH " + SILVER_STATE_SQL_CTE + """
 SELECT Country, CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, count(*) AS lines,
-       count(DISTINCT CustomerID) AS customers, sum(Quantity * UnitPrice) AS revenue
+       count(DISTINCT CustomerID) AS customers, CAST(sum(LINE_VALUE) AS DOUBLE) AS revenue
 FROM silver_state WHERE InvoiceDate IS NOT NULL GROUP BY ALL
 """
+COUNTRY_MONTHLY_REVENUE_SQL = COUNTRY_MONTHLY_REVENUE_SQL.replace("LINE_VALUE", LINE_VALUE_SQL)
 
 PRODUCT_RETURNS_SQL = "WITH " + SILVER_STATE_SQL_CTE + """
 SELECT StockCode, sold_qty, returned_qty, return_lines,
@@ -441,12 +441,13 @@ FROM (SELECT StockCode,
 CUSTOMER_PERFORMANCE_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + """,
 c AS (SELECT CustomerID, count(DISTINCT LeadID) AS leads, count(*) AS events,
              count(*) FILTER (WHERE Status = 'QUALIFIED') AS qualified_events,
-             CAST(sum(Calls + Chats) AS BIGINT) AS engagement, sum(Quantity * UnitPrice) AS revenue
+             CAST(sum(Calls + Chats) AS BIGINT) AS engagement, sum(LINE_VALUE) AS exact
       FROM lead_events WHERE CustomerID IS NOT NULL GROUP BY CustomerID)
-SELECT *, CAST(rank() OVER (ORDER BY round(CAST(revenue AS DECIMAL(38, 6)), 2) DESC NULLS LAST) AS INTEGER)
-            AS revenue_rank
+SELECT CustomerID, leads, events, qualified_events, engagement, CAST(exact AS DOUBLE) AS revenue,
+       CAST(rank() OVER (ORDER BY round(exact, 2) DESC NULLS LAST) AS INTEGER) AS revenue_rank
 FROM c
 """
+CUSTOMER_PERFORMANCE_SQL = CUSTOMER_PERFORMANCE_SQL.replace("LINE_VALUE", LINE_VALUE_SQL)
 
 STATUS_TRANSITIONS_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + f""",
 p AS (SELECT LeadID, Status AS from_status,
