@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from changeflow.operators.joins import lookup_join
 from changeflow.operators.sequence import materialized
 from changeflow.plans.gold import derive_lead_events
+from changeflow.sources.tables import work_root
 
 FEATURES = ["early_events", "early_qualified_share", "early_quantity", "early_mean_price",
             "early_value", "early_products", "known_customer", "early_agents", "early_returns"]
@@ -90,8 +91,14 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
                          (p >= 0.5).alias("predicted_qualified"))
 
 
-def lead_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the silver feed's leads and return scored open leads."""
+def lead_conversion_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train on the silver feed's leads and return scored open leads.
+
+    The fitted pipeline is saved to ``model_path`` (a fresh folder under the
+    session's checkpoint folder by default) so it can be loaded with
+    ``PipelineModel.load`` to score later leads without refitting.
+    """
     feats = materialized(lead_features(derive_lead_events(spark, data_dir)))
     model = train(feats)
+    model.write().save(model_path or f"{work_root(spark)}/conversion_model")
     return score(model, feats)

@@ -1,0 +1,2 @@
+"""Inputs and storage: the distributed workbook reader and the Warehouse that publishes
+tables, change feeds and cursors together."""

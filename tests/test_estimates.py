@@ -69,3 +69,14 @@ def test_conversion_model_beats_chance_on_held_out_leads(spark, sf001):
     open_leads = feats.where("is_open").count()
     assert scored.count() == open_leads
     assert scored.where((F.col("qualify_probability") < 0) | (F.col("qualify_probability") > 1)).count() == 0
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, sf0001, tmp_path):
+    from pyspark.ml import PipelineModel
+    path = str(tmp_path / "model")
+    scored = model.lead_conversion_model(spark, sf0001, model_path=path)
+    feats = model.lead_features(derive_lead_events(spark, sf0001))
+    again = model.score(PipelineModel.load(path), feats)
+    a = {r.LeadID: round(r.qualify_probability, 9) for r in scored.collect()}
+    b = {r.LeadID: round(r.qualify_probability, 9) for r in again.collect()}
+    assert a == b and len(a) > 0
