@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from changeflow import schemas
 from changeflow.operators.changes import diff_changes, keep_upserts, overwrite_changes
 from changeflow.operators.history import (
-    agent_history, current_snapshot, event_neighbours, histories_from_neighbours, lead_events,
+    AGENT_REPAIR_ORDER, STATUS_REPAIR_ORDER, agent_history, current_snapshot, event_neighbours, histories_from_neighbours, lead_events,
     reflag_late_agent, reflag_late_status, repair_agent_flags, repair_status_flags, sla_report,
     status_history,
 )
 from changeflow.operators.joins import lookup_join
 from changeflow.operators.ranking import rank_by_score
-from changeflow.operators.sequence import materialized
+from changeflow.operators.sequence import materialized, ordered_neighbours
 from changeflow.plans.incremental import create_or_upsert, incremental_run
 from changeflow.plans.silver import LEAD_EVENTS_SQL_CTE, read, silver_state
 from changeflow.sources.tables import RunStopped, Warehouse, work_root
@@ -301,9 +301,6 @@ def status_as_of(spark: SparkSession, data_dir: str, at: str = "2024-06-30 23:59
 
 def history_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads whose stored status history has wrong flag counts or ends that miss the next start."""
-    from changeflow.operators.history import STATUS_REPAIR_ORDER
-    from changeflow.operators.sequence import ordered_neighbours
-
     hist = read(spark, data_dir, "status_history")
     nb = ordered_neighbours(hist, "LeadID", STATUS_REPAIR_ORDER, next_cols=["StatusStartDate"])
     broken = (~F.col("_is_last")
@@ -322,8 +319,6 @@ def history_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_history_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows whose status or agent disagrees with the newest stored history row."""
-    from changeflow.operators.history import AGENT_REPAIR_ORDER, STATUS_REPAIR_ORDER
-
     def newest(hist: DataFrame, order, value: str, name: str) -> DataFrame:
         rank = F.struct(*[F.col(c) for c in order], F.col(value))
         return hist.groupBy("LeadID").agg(F.max_by(F.col(value), rank).alias(name))

@@ -16,7 +16,7 @@ from changeflow.operators.history import EVENT_ORDER, sla_report, status_history
 from changeflow.operators.ranking import rank_by_score
 from changeflow.operators.sequence import materialized, ordered_neighbours
 from changeflow.plans.gold import (
-    CURRENT_SNAPSHOT_SQL, LEADERBOARD_SQL, SLA_REPORT_SQL, current_snapshot, derive_lead_events,
+    CURRENT_SNAPSHOT_SQL, LEADERBOARD_SQL, SLA_REPORT_SQL, current_snapshot, derive_lead_events, leaderboard,
 )
 from changeflow.plans.silver import LEAD_EVENTS_SQL_CTE, SILVER_STATE_SQL_CTE, read, silver_state
 
@@ -350,8 +350,6 @@ def lead_engagement_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
     The snapshot is derived from the whole silver feed and ranked globally by
     EngagementScore (calls plus chats).
     """
-    from changeflow.plans.gold import leaderboard
-
     return leaderboard(materialized(current_from_feed(spark, data_dir)))
 
 
