@@ -98,6 +98,15 @@ def changes_from(changes: DataFrame, starting_version: int,
     return changes.where(cond)
 
 
+def read_changes(spark, path: str, starting_version: int, schema) -> DataFrame:
+    """All changes stored under ``path`` from ``starting_version`` on, inclusive.
+
+    The version filter is pushed to the Parquet scan, and prunes whole
+    folders when the feed is partitioned by ``_commit_version``.
+    """
+    return changes_from(spark.read.schema(schema).parquet(path), starting_version)
+
+
 def next_cursor(changes: DataFrame, cursor: int) -> DataFrame:
     """One row: the highest version read plus one (``cursor`` if none), and rows read.
 

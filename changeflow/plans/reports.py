@@ -34,15 +34,20 @@ def _seconds_between(start: str, end: str) -> Column:
 # -- revenue --------------------------------------------------------------------
 
 
-def invoice_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per invoice: silver line count, total quantity and revenue net of returns."""
-    return _silver(spark, data_dir).groupBy("InvoiceNo").agg(
+def revenue_kpis(silver: DataFrame, by: list[str] | tuple[str, ...] = ("InvoiceNo",)) -> DataFrame:
+    """Per group of silver rows: line count, total quantity and revenue net of returns."""
+    return silver.groupBy(*by).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("Quantity").cast("long").alias("total_quantity"),
         as_money(F.sum(line_value())).alias("revenue"),
     )
 
 
+def invoice_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice: silver line count, total quantity and revenue net of returns."""
+    return revenue_kpis(_silver(spark, data_dir), ["InvoiceNo"])
+
+
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer (unknown customers as one group): invoices, lines, revenue, returns, dates.
 

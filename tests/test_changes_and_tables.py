@@ -138,3 +138,13 @@ def test_registered_tables_are_read_in_place_and_never_changed(spark, versions,
     wh.publish(tables={"t": wh.table("t").withColumn("v", F.col("v") + 1)})
     assert _rows(wh.table("t"), ("k", "v")) == [("a", 2), ("b", 3), ("c", 4)]
     assert _rows(spark.read.parquet(source), ("k", "v")) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_read_changes_from_a_partitioned_feed(spark, versions, tmp_path):
+    from changeflow.operators.changes import read_changes
+    v0, v1 = versions
+    feed = overwrite_changes(None, v0, 0, AT).unionByName(diff_changes(v0, v1, ["k"], 1, AT))
+    path = str(tmp_path / "feed")
+    feed.write.partitionBy("_commit_version").parquet(path)
+    got = read_changes(spark, path, 1, feed.schema)
+    assert {r._commit_version for r in got.collect()} == {1} and got.count() == 4
