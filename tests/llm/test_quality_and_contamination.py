@@ -65,7 +65,7 @@ def test_edited_items_are_found(spark):
 def test_pipeline_on_made_up_documents(spark, tmp_path):
     """Junk, a near copy and a leak go; the rest is packed with its secret masked (the secret is made up)."""
     item = prose(999, 30)
-    texts = {i: prose(i, 120) for i in range(100)} | {i: " ".join([prose(i, 1)] * 60) for i in range(100, 160)}
+    texts = {i: prose(i, 120) for i in range(100)} | {i: " ".join([prose(i % 9, 1)] * (40 + i % 20)) for i in range(100, 160)}
     texts |= {200: texts[3], 201: f"{prose(201, 60)} {item} {prose(202, 60)}", 203: prose(203, 90) + " password=abcdefgh12345678"}
     docs(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, int(i < 100)) for i in range(160)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
