@@ -36,7 +36,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Length classes and pattern sizes that least squares works on.
 LENGTH_CLASSES = 48
-PATTERN_MEMBERS = 4
+PATTERN_MEMBERS = 3
 
 
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
