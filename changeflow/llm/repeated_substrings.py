@@ -11,12 +11,13 @@ bytes that count:
    about 18 strings is one row.  Spark sorts the rows by this rank and by the
    rank of the whole run.  Rows whose 16 bytes occur in one document only are
    unique and leave.  Rows whose whole run an earlier document holds are done.
-2. The few rows that are left, where documents begin to differ, are split into
-   single strings, and these are ranked by the pair of ranks of their first and
-   last 32 bytes.
+2. The few rows that are left, where documents begin to differ, fetch their
+   bytes and are sorted by their 16 bytes again.  Each task ranks the single
+   strings in them by the pair of ranks of their first and last 32 bytes.
+3. Where the 16 bytes are so common that the sort had to part them, the strings
+   are grouped by their ranks over all tasks.
 
-The sort splits a common string over many tasks, so it may occur in every
-document.
+So a string may occur in every document and still be shared out evenly.
 """
 
 from __future__ import annotations
@@ -122,17 +123,49 @@ def _repeated_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     differ &= np.add.reduceat(new_run, begins) > 1
     differ[[0, -1]] = True  # may go on in the neighbouring task
     keep = done | differ[group]
-    yield pd.DataFrame({"doc_id": doc[keep], "tag": place[keep] & ((1 << TAG_BITS) - 1), "start": place[keep] >> 32,
+    yield pd.DataFrame({"part": part[keep], "doc_id": doc[keep], "tag": place[keep] & ((1 << TAG_BITS) - 1), "start": place[keep] >> 32,
                         "strings": (place[keep] >> TAG_BITS) & 63, "done": done[keep]})
 
 
-def _single_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _with_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for doc, tag, text, runs in batch.itertuples(index=False):
-            _, long = prefix_ranks(np.frombuffer(text, np.uint8))
-            at = np.concatenate([np.arange(r["start"], r["start"] + r["strings"]) for r in runs])
-            yield pd.DataFrame({"first": long[at].view(np.int64), "last": long[at + STRING_BYTES - LAST_RANKED].view(np.int64),
-                                "doc_id": doc, "tag": tag, "start": at})
+        rows = [(r["part"], doc, tag, r["start"], text[r["start"]:r["start"] + r["strings"] + STRING_BYTES - 1])
+                for doc, tag, text, runs in batch.itertuples(index=False) for r in runs]
+        yield pd.DataFrame(rows, columns=["part", "doc_id", "tag", "start", "bytes"])
+
+
+def _repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of sorted rows, the strings that an earlier document holds, and with their ranks those left to step 3."""
+    rows = pd.concat([b for b in batches if len(b)] or [pd.DataFrame()])
+    if rows.empty:
+        return
+    part, texts = rows["part"].to_numpy(), rows["bytes"].tolist()
+    sizes = np.array([len(t) for t in texts])
+    firsts, lasts = [], []
+    for chunk in _chunks(sizes.tolist()):
+        _, long = prefix_ranks(np.frombuffer(b"".join(texts[chunk]), np.uint8))
+        ends = np.cumsum(sizes[chunk])
+        at = np.flatnonzero(np.arange(ends[-1]) + STRING_BYTES <= np.repeat(ends, sizes[chunk]))
+        firsts.append(long[at])
+        lasts.append(long[at + STRING_BYTES - LAST_RANKED])
+    first, last, count = np.concatenate(firsts), np.concatenate(lasts), sizes - STRING_BYTES + 1
+    row = np.repeat(np.arange(len(rows)), count)
+    start = rows["start"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    doc, tag = rows["doc_id"].to_numpy()[row], rows["tag"].to_numpy()[row]
+    parted = ((part == part[0]) | (part == part[-1]))[row]
+    rank = _pair(first, last)
+    order = np.argsort(rank, kind="stable")  # equal strings stay in the order of their documents
+    rank = rank[order]
+    opens = np.r_[True, rank[1:] != rank[:-1]]
+    later = np.zeros(len(row), bool)
+    later[order] = doc[order] > doc[order][np.flatnonzero(opens)[np.cumsum(opens) - 1]]
+    found = np.flatnonzero(later & ~parted)
+    begins = np.flatnonzero(np.r_[True, (np.diff(found) != 1) | (np.diff(row[found]) != 0)][:len(found)])
+    run = found[begins]
+    yield pd.DataFrame({"doc_id": doc[run], "tag": tag[run], "start": start[run], "strings": np.diff(np.r_[begins, len(found)]),
+                        "first": pd.array([None] * len(run), "Int64"), "last": pd.array([None] * len(run), "Int64")})
+    yield pd.DataFrame({"doc_id": doc[parted], "tag": tag[parted], "start": start[parted], "strings": 1,
+                        "first": first[parted].view(np.int64), "last": last[parted].view(np.int64)})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,6 +183,10 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.assign(removed=removed, kept=kept)
 
 
+def _in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.repartitionByRange(partitions(rows.sparkSession), *columns).sortWithinPartitions(*columns)
+
+
 def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, removed (start, end) and the kept bytes of every row of ``docs``.
 
@@ -163,18 +200,21 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), tag.alias("tag"), raw.alias("text"))
     long_enough = keyed.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= STRING_BYTES))
     runs = long_enough.mapInPandas(_all_runs, "part long, run long, doc_id long, place long")
-    order = ["part", "run", "doc_id", "place"]
-    found = staged(runs.repartitionByRange(partitions(docs.sparkSession), *order).sortWithinPartitions(*order)
-                   .mapInPandas(_repeated_runs, "doc_id long, tag long, start long, strings long, done boolean"))
-    per_text = F.collect_list(F.struct("start", "strings"))
-    open_runs = found.where("not done").groupBy("doc_id", "tag").agg(per_text.alias("runs"))
-    strings = staged(long_enough.join(open_runs, ["doc_id", "tag"]).select("doc_id", "tag", "text", "runs")
-                     .mapInPandas(_single_strings, "first long, last long, doc_id long, tag long, start long"))
+    span = "doc_id long, tag long, start long"
+    found = staged(_in_order(runs, "part", "run", "doc_id", "place")
+                   .mapInPandas(_repeated_runs, f"part long, {span}, strings long, done boolean"))
+    open_runs = found.where("not done").groupBy("doc_id", "tag").agg(F.collect_list(F.struct("part", "start", "strings")).alias("runs"))
+    pieces = staged(long_enough.join(open_runs, ["doc_id", "tag"]).select("doc_id", "tag", "text", "runs")
+                    .mapInPandas(_with_bytes, f"part long, {span}, bytes binary"))
+    strings = staged(_in_order(pieces, "part", "doc_id", "tag", "start")
+                     .mapInPandas(_repeated_strings, f"{span}, strings long, first long, last long"))
     pair = ["first", "last"]
-    earliest = strings.groupBy(*pair).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    repeated = strings.join(earliest, pair).where("doc_id > least").select("doc_id", "tag", "start", F.lit(1).cast("long").alias("strings"))
-    removed = (found.where("done").select("doc_id", "tag", "start", "strings").unionByName(repeated)
-               .groupBy("doc_id", "tag").agg(per_text.alias("_runs")))
+    parted = strings.where("first is not null")
+    earliest = parted.groupBy(*pair).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    place = ["doc_id", "tag", "start", "strings"]
+    removed = (found.where("done").select(*place).unionByName(strings.where("first is null").select(*place))
+               .unionByName(parted.join(earliest, pair).where("doc_id > least").select(*place))
+               .groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "strings")).alias("_runs")))
     return (keyed.join(removed, ["doc_id", "tag"], "left")
             .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.col("text").alias("_raw"), "_runs")
             .mapInPandas(_cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.sources.tables import work_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table under ``data_dir``."""
@@ -16,11 +18,20 @@ def staged(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet to the shared checkpoint folder and read back.
 
     Later reads neither recompute ``df`` nor depend on executors that may be
-    lost.
+    lost.  What was shuffled to make ``df`` leaves the executors' disks as soon
+    as the table is written.
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/stage"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
