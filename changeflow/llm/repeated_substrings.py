@@ -14,8 +14,8 @@ bytes that count:
 2. The few rows that are left, where documents begin to differ, fetch their
    bytes and are sorted by their 16 bytes again.  Each task ranks the single
    strings in them by the pair of ranks of their first and last 32 bytes.
-3. Where the 16 bytes are so common that the sort had to part them, the strings
-   are grouped by their ranks over all tasks.
+3. Where the sort had to part equal 16 bytes, the first of each string in every
+   task is compared over all tasks.
 
 So a string may occur in every document and still be shared out evenly.
 """
@@ -159,7 +159,7 @@ def _repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     opens = np.r_[True, rank[1:] != rank[:-1]]
     later = np.zeros(len(row), bool)
     later[order] = doc[order] > doc[order][np.flatnonzero(opens)[np.cumsum(opens) - 1]]
-    found = np.flatnonzero(later & ~parted)
+    found, parted = np.flatnonzero(later), parted & ~later
     begins = np.flatnonzero(np.r_[True, (np.diff(found) != 1) | (np.diff(row[found]) != 0)][:len(found)])
     run = found[begins]
     yield pd.DataFrame({"doc_id": doc[run], "tag": tag[run], "start": start[run], "strings": np.diff(np.r_[begins, len(found)]),
