@@ -137,8 +137,9 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     linked = parts.join(distinct, parts["node"] == distinct["fingerprint"])
     least = linked.groupBy("component").agg(F.min("first").alias("component_id"))
     found = distinct.join(linked.join(least, "component").select("fingerprint", "component_id"), "fingerprint", "left")
-    return prints.join(found.select("fingerprint", F.coalesce("component_id", "first").alias("component_id")), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    # Stored, so that Spark can split the join where a third of all documents have one fingerprint.
+    found = staged(found.select("fingerprint", F.coalesce("component_id", "first").alias("component_id")))
+    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
