@@ -1 +1 @@
-"""Column expressions: typing rules for landed text, lead rules and exact money arithmetic."""
+"""Column expressions: typing rules for landed text, lead rules and revenue."""

@@ -1,28 +1,15 @@
-"""Exact money arithmetic for revenue.
-
-Line values and their sums are computed in decimal, so a revenue total does
-not depend on how rows are partitioned or in which order they are added, and
-is cast to double only for output.  Prices are kept to six decimal places.
-"""
+"""Revenue of invoice lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-QUANTITY_TYPE = "decimal(10,0)"
-PRICE_TYPE = "decimal(20,6)"
-
 
 def line_value(quantity: str = "Quantity", price: str = "UnitPrice") -> Column:
-    """Quantity x UnitPrice as an exact decimal; NULL unless both are known."""
-    return F.col(quantity).cast(QUANTITY_TYPE) * F.col(price).cast(PRICE_TYPE)
-
-
-def as_money(total: Column) -> Column:
-    """A decimal total as the double reported in output tables."""
-    return total.cast("double")
+    """Quantity x UnitPrice as a double, whatever the price's size; NULL unless both are known."""
+    return F.col(quantity).cast("double") * F.col(price)
 
 
 # The same line value in SQL, for expected-result queries.
-LINE_VALUE_SQL = "CAST(Quantity AS DECIMAL(10,0)) * CAST(UnitPrice AS DECIMAL(20,6))"
+LINE_VALUE_SQL = "Quantity * UnitPrice"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.money import LINE_VALUE_SQL, as_money, line_value
+from changeflow.functions.money import LINE_VALUE_SQL, line_value
 from changeflow.operators.history import EVENT_ORDER, sla_report, status_history
 from changeflow.operators.ranking import rank_by_score
 from changeflow.operators.sequence import materialized, ordered_neighbours
@@ -39,7 +39,7 @@ def revenue_kpis(silver: DataFrame, by: list[str] | tuple[str, ...] = ("InvoiceN
     return silver.groupBy(*by).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("Quantity").cast("long").alias("total_quantity"),
-        as_money(F.sum(line_value())).alias("revenue"),
+        F.sum(line_value()).alias("revenue"),
     )
 
 
@@ -66,13 +66,58 @@ def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_invoice.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("invoices"),
         F.sum("_lines").cast("long").alias("lines"),
-        as_money(F.sum("_revenue")).alias("revenue"),
-        F.coalesce(as_money(F.sum("_returned")), F.lit(0.0)).alias("returned_value"),
+        F.sum("_revenue").alias("revenue"),
+        F.coalesce(F.sum("_returned"), F.lit(0.0)).alias("returned_value"),
         F.min("_first").alias("first_purchase"),
         F.max("_last").alias("last_purchase"),
     )
 
 
+SCORE_STEPS = 5
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known customers scored 1 (lowest fifth) to 5 by how recently, how often and for how much they bought.
+
+    Equal values share a score, and an unknown value is the lowest.
+    """
+    customers = materialized(customer_revenue(spark, data_dir).where(F.col("CustomerID").isNotNull()).select(
+        "CustomerID", "last_purchase", "invoices", F.round("revenue", 6).alias("revenue")))
+    total = customers.count()
+    # Ranks run downwards, so the negative value ranks each customer by the number below.
+    since = F.expr("timestampdiff(MICROSECOND, last_purchase, timestamp_ntz'1970-01-01')")
+    below = {"recency_score": F.coalesce(since.cast("double"), F.lit(float("inf"))),
+             "frequency_score": -F.col("invoices"),
+             "monetary_score": F.coalesce(-F.col("revenue"), F.lit(float("inf")))}
+    scored = customers
+    for name, value in below.items():
+        scored = rank_by_score(scored, value, rank_col=name, dense_col="_dense").drop("_dense").withColumn(
+            name, (1 + F.floor((F.col(name).cast("long") - 1) * SCORE_STEPS / total)).cast("int"))
+    return scored
+
+
+def customer_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers who buy again, by month of the first purchase and months since then."""
+    return retention_by_cohort(_silver(spark, data_dir))
+
+
+def retention_by_cohort(silver: DataFrame) -> DataFrame:
+    """Per cohort month and months since: customers of the cohort, those who bought, and their share.
+
+    Returns and lines without customer or date are no purchases.
+    """
+    month = F.trunc(F.to_date("InvoiceDate"), "month")
+    bought = (silver.where("Quantity > 0 and CustomerID is not null and InvoiceDate is not null")
+              .select("CustomerID", month.alias("month")).distinct())
+    cohort = bought.groupBy("CustomerID").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    buyers = materialized(bought.join(cohort, "CustomerID").groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("buyers")))
+    # Every customer of a cohort bought in its first month.
+    sizes = buyers.where("months_since = 0").select("cohort_month", F.col("buyers").alias("cohort_customers"))
+    return buyers.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_customers", "buyers", (F.col("buyers") / F.col("cohort_customers")).alias("retention"))
+
+
 def country_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (country, month of InvoiceDate): lines, distinct customers and revenue."""
     silver = _silver(spark, data_dir).where(F.col("InvoiceDate").isNotNull())
@@ -82,7 +127,7 @@ def country_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_customer.groupBy("Country", "month").agg(
         F.sum("_lines").cast("long").alias("lines"),
         F.count("CustomerID").alias("customers"),
-        as_money(F.sum("_revenue")).alias("revenue"),
+        F.sum("_revenue").alias("revenue"),
     )
 
 
@@ -91,7 +136,7 @@ def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     q = F.col("Quantity")
     out = _silver(spark, data_dir).groupBy("StockCode").agg(
         F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("long").alias("sold_qty"),
-        F.coalesce(F.sum(F.when(q < 0, -q)), F.lit(0)).cast("long").alias("returned_qty"),
+        F.coalesce(F.sum(F.when(q < 0, -q.cast("long"))), F.lit(0)).cast("long").alias("returned_qty"),
         F.count(F.when(q < 0, 1)).alias("return_lines"),
     )
     return out.withColumn(
@@ -102,8 +147,9 @@ def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known customers with lead, event and qualification counts, ranked by revenue.
 
-    The rank compares revenue rounded half-up to cents; customers without
-    revenue share the last rank.
+    The rank compares revenue rounded half-up to cents, and to six places
+    before, so that the order of addition can't tell equal customers apart;
+    customers without revenue share the last rank.
     """
     ev = derive_lead_events(spark, data_dir).where(F.col("CustomerID").isNotNull())
     per_lead = ev.groupBy("CustomerID", "LeadID").agg(
@@ -119,10 +165,10 @@ def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_engagement").cast("long").alias("engagement"),
         F.sum("_revenue").alias("_exact"),
     )
-    ranked = rank_by_score(materialized(per_customer), F.round(F.col("_exact"), 2), rank_col="revenue_rank",
+    ranked = rank_by_score(materialized(per_customer), F.round(F.round("_exact", 6), 2), rank_col="revenue_rank",
                            dense_col="_dense")
     return ranked.select("CustomerID", "leads", "events", "qualified_events", "engagement",
-                         as_money(F.col("_exact")).alias("revenue"), "revenue_rank")
+                         F.col("_exact").alias("revenue"), "revenue_rank")
 
 
 # -- lead activity --------------------------------------------------------------
@@ -279,36 +325,22 @@ def monthly_breach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- estimates ----------------------------------------------------------------------
 
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Groups estimated below this are counted exactly instead.
-EXACT_BELOW = 1_000
+# Customers kept per country sketch, as a power of two; up to so many are counted exactly.
+SKETCH_SIZE_LOG2 = 14
 # Quantile sketch accuracy: rank error at most 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers per country, with exact line counts.
+    """Estimated distinct known customers per country from a theta sketch, with exact line counts."""
+    return distinct_customers(_silver(spark, data_dir))
 
-    A HyperLogLog++ sketch per country gives the estimate; countries whose
-    estimate is small are recounted exactly from their (country, customer)
-    pairs, which are few by definition, so small counts carry no error.
-    """
-    silver = materialized(_silver(spark, data_dir).select("Country", "CustomerID"))
-    est = silver.groupBy("Country").agg(
-        F.approx_count_distinct("CustomerID", DISTINCT_RSD).alias("_est"),
-        F.count(F.lit(1)).alias("lines"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(F.col("Country").alias("_c"))
-    pairs = (silver.where(F.col("CustomerID").isNotNull())
-             .join(F.broadcast(small), silver["Country"].eqNullSafe(F.col("_c")), "left_semi")
-             .select("Country", "CustomerID").distinct())
-    exact = pairs.groupBy("Country").agg(F.count(F.lit(1)).alias("_exact"))
-    out = est.join(exact, est["Country"].eqNullSafe(exact["Country"]), "left")
-    return out.select(
-        est["Country"],
-        F.when(est["_est"] < EXACT_BELOW, F.coalesce(exact["_exact"], F.lit(0)))
-        .otherwise(est["_est"]).cast("double").alias("approx_customers"),
-        est["lines"])
+
+def distinct_customers(silver: DataFrame) -> DataFrame:
+    """Per country of silver rows: estimated distinct known customers and the number of lines."""
+    sketch = F.theta_sketch_agg("CustomerID", SKETCH_SIZE_LOG2)
+    return silver.groupBy("Country").agg(
+        F.theta_sketch_estimate(sketch).cast("double").alias("approx_customers"), F.count(F.lit(1)).alias("lines"))
 
 
 def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,6 +456,25 @@ FROM silver_state GROUP BY CustomerID
 """
 CUSTOMER_REVENUE_SQL = CUSTOMER_REVENUE_SQL.replace("LINE_VALUE", LINE_VALUE_SQL)
 
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH c AS (SELECT CustomerID, last_purchase, invoices, round(revenue, 6) AS revenue FROM ({CUSTOMER_REVENUE_SQL})
+           WHERE CustomerID IS NOT NULL)
+SELECT CustomerID, last_purchase, invoices, revenue,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY invoices) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM c
+"""
+
+CUSTOMER_RETENTION_SQL = "WITH " + SILVER_STATE_SQL_CTE + """,
+p AS (SELECT CustomerID, date_trunc('month', InvoiceDate) AS m, min(date_trunc('month', InvoiceDate)) OVER (PARTITION BY CustomerID) AS c
+      FROM silver_state WHERE Quantity > 0 AND CustomerID IS NOT NULL AND InvoiceDate IS NOT NULL),
+sizes AS (SELECT c, count(DISTINCT CustomerID) AS n FROM p GROUP BY c)
+SELECT CAST(c AS DATE) AS cohort_month, CAST(date_diff('month', c, m) AS INTEGER) AS months_since,
+       any_value(n) AS cohort_customers, count(DISTINCT CustomerID) AS buyers, count(DISTINCT CustomerID) / any_value(n) AS retention
+FROM p JOIN sizes USING (c) GROUP BY c, m
+"""
+
 COUNTRY_MONTHLY_REVENUE_SQL = "WITH " + SILVER_STATE_SQL_CTE + """
 SELECT Country, CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, count(*) AS lines,
        count(DISTINCT CustomerID) AS customers, CAST(sum(LINE_VALUE) AS DOUBLE) AS revenue
@@ -436,7 +487,7 @@ SELECT StockCode, sold_qty, returned_qty, return_lines,
        CASE WHEN sold_qty <> 0 THEN returned_qty / sold_qty END AS return_ratio
 FROM (SELECT StockCode,
              CAST(COALESCE(sum(Quantity) FILTER (WHERE Quantity > 0), 0) AS BIGINT) AS sold_qty,
-             CAST(COALESCE(sum(-Quantity) FILTER (WHERE Quantity < 0), 0) AS BIGINT) AS returned_qty,
+             CAST(COALESCE(sum(-CAST(Quantity AS BIGINT)) FILTER (WHERE Quantity < 0), 0) AS BIGINT) AS returned_qty,
              count(*) FILTER (WHERE Quantity < 0) AS return_lines
       FROM silver_state GROUP BY StockCode)
 """
@@ -447,7 +498,7 @@ c AS (SELECT CustomerID, count(DISTINCT LeadID) AS leads, count(*) AS events,
              CAST(sum(Calls + Chats) AS BIGINT) AS engagement, sum(LINE_VALUE) AS exact
       FROM lead_events WHERE CustomerID IS NOT NULL GROUP BY CustomerID)
 SELECT CustomerID, leads, events, qualified_events, engagement, CAST(exact AS DOUBLE) AS revenue,
-       CAST(rank() OVER (ORDER BY round(exact, 2) DESC NULLS LAST) AS INTEGER) AS revenue_rank
+       CAST(rank() OVER (ORDER BY round(round(exact, 6), 2) DESC NULLS LAST) AS INTEGER) AS revenue_rank
 FROM c
 """
 CUSTOMER_PERFORMANCE_SQL = CUSTOMER_PERFORMANCE_SQL.replace("LINE_VALUE", LINE_VALUE_SQL)

@@ -293,6 +293,25 @@ def silver_from_bronze_feed(spark: SparkSession, data_dir: str, out_root: str |
     return wh.table("silver")
 
 
+def silver_live_lines(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The silver table without the invoice lines that were deleted upstream, published as its own table.
+
+    A line is deleted when a delete is newer than all of its inserts and
+    post-images.  Replacing a whole table records a delete and an insert in one
+    version, which leaves the line live.
+    """
+    wh = Warehouse(spark, out_root or work_root(spark))
+    feed = read(spark, data_dir, "bronze_feed")
+    changes = feed.where("InvoiceNo is not null and _change_type in ('insert', 'update_postimage', 'delete')")
+    kind, version = F.col("_change_type") == "delete", F.col("_commit_version")
+    deleted = (changes.groupBy(*KEY).agg(F.max(F.when(kind, version)).alias("gone"), F.max(F.when(~kind, version)).alias("there"))
+               .where("gone > there").select(*[F.col(k).alias(f"_{k}") for k in KEY]))
+    silver = dedupe_lines(clean_bronze_changes(feed))
+    same = F.col(KEY[0]).eqNullSafe(F.col(f"_{KEY[0]}")) & F.col(KEY[1]).eqNullSafe(F.col(f"_{KEY[1]}"))
+    wh.publish({"silver_live": silver.join(deleted, same, "left_anti")})
+    return wh.table("silver_live")
+
+
 def upsert_silver_batch(spark: SparkSession, bronze_feed: DataFrame, silver: Warehouse,
                         until_version: int | None = None,
                         at: dt.datetime | str | None = None) -> dict | None:
@@ -534,3 +553,10 @@ FROM (SELECT *, row_number() OVER (
       FROM typed_lines)
 WHERE _rn = 1
 """
+
+SILVER_LIVE_LINES_SQL = f"""
+SELECT * FROM ({SILVER_FROM_BRONZE_FEED_SQL}) s WHERE NOT EXISTS (
+  SELECT 1 FROM bronze_feed b WHERE b.InvoiceNo = s.InvoiceNo AND b.StockCode IS NOT DISTINCT FROM s.StockCode
+  HAVING max(_commit_version) FILTER (WHERE _change_type = 'delete')
+       > max(_commit_version) FILTER (WHERE _change_type IN ('insert', 'update_postimage')))
+"""

@@ -51,6 +51,9 @@ CASES = {
     "leaderboard_top_k": (gold.leaderboard_top_k, gold.LEADERBOARD_TOP_100_SQL),
     "invoice_revenue": (reports.invoice_revenue, reports.INVOICE_REVENUE_SQL),
     "customer_revenue": (reports.customer_revenue, reports.CUSTOMER_REVENUE_SQL),
+    "customer_rfm_scores": (reports.customer_rfm_scores, reports.CUSTOMER_RFM_SCORES_SQL),
+    "customer_retention_by_cohort": (reports.customer_retention_by_cohort, reports.CUSTOMER_RETENTION_SQL),
+    "silver_live_lines": (silver.silver_live_lines, silver.SILVER_LIVE_LINES_SQL),
     "country_monthly_revenue": (reports.country_monthly_revenue, reports.COUNTRY_MONTHLY_REVENUE_SQL),
     "product_returns": (reports.product_returns, reports.PRODUCT_RETURNS_SQL),
     "status_summary": (reports.status_summary, reports.STATUS_SUMMARY_SQL),
