@@ -74,7 +74,8 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
         # Closer codes were found in earlier rounds; farther ones will be, if they are needed.
         ring = (distance <= covered) & (distance > covered - count)
         here = (probes["segment"] == index["segment"]) & (probes["value"] == index["value"]) & ring
-        found = (probes.join(index, here).select("query", "code", distance.alias("distance")).distinct())
+        # The probes are many times the rows they are made from, which misleads Spark's guess of their size.
+        found = (probes.hint("merge").join(index, here).select("query", "code", distance.alias("distance")).distinct())
         pairs = staged(found if pairs is None else pairs.unionByName(found))
         reached = pairs.join(codes, "code").groupBy("query").agg(F.sum(F.size("ids")).alias("n"))
         open_codes = staged(open_codes.join(reached.where(F.col("n") >= min(k + 1, total[1])), "query", "left_anti"))
