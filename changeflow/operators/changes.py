@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.dedupe import keep_greatest
-from changeflow.operators.joins import lookup_join
+from changeflow.operators.joins import keyed_join
 from changeflow.schemas import CHANGE_COLUMNS
 
 INSERT = "insert"
@@ -142,15 +142,13 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
 
     With ``null_safe`` False a NULL key never matches, so such target rows stay
     and such source rows are added.  A missing target (None) yields the source.
-    The source's keys are broadcast when small (the usual incremental batch),
-    so the target is not shuffled; otherwise both keyed sides shuffle.
     """
     if check_keys:
         reject_repeated_keys(source, keys)
     src = source.select(*(target.columns if target is not None else source.columns))
     if target is None:
         return src
-    kept = lookup_join(target, src.select(*keys), keys, "left_anti", null_safe=null_safe)
+    kept = keyed_join(target, src.select(*keys), keys, "left_anti", null_safe=null_safe)
     return kept.unionByName(src)
 
 

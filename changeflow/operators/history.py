@@ -4,8 +4,8 @@ Event order within a lead is event time ascending with NULL first, then
 StockCode ascending with NULL first; it is total because silver holds one row
 per (InvoiceNo, StockCode).  Histories keep one row per event, zero-length
 intervals and repeated values included, and read intervals as [start, end).
-All neighbour lookups go through :func:`ordered_neighbours`, which splits hot
-leads, so one very active lead never sorts in a single task.
+All neighbour lookups go through :func:`ordered_neighbours`, which spreads
+large leads, so one very active lead never sorts in a single task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.leads import assigned_agent, lead_status
-from changeflow.operators.joins import DEFAULT_HOT_ROWS
 from changeflow.operators.sequence import ordered_neighbours
 
 EVENT_ORDER = ("InvoiceDate", "StockCode")
@@ -55,11 +54,10 @@ def current_snapshot(events: DataFrame) -> DataFrame:
     )
 
 
-def status_history(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, **split) -> DataFrame:
+def status_history(events: DataFrame) -> DataFrame:
     """One status interval per event, ending at the next event; only the newest row flagged."""
     ev = events.select("LeadID", "StockCode", "Status", F.col("StatusChangeDate").alias("InvoiceDate"))
-    nb = ordered_neighbours(ev, "LeadID", EVENT_ORDER, next_cols=["InvoiceDate"],
-                            hot_rows=hot_rows, **split)
+    nb = ordered_neighbours(ev, "LeadID", EVENT_ORDER, next_cols=["InvoiceDate"])
     return nb.select(
         "LeadID", "StockCode", "Status",
         F.col("InvoiceDate").alias("StatusStartDate"),
@@ -69,12 +67,11 @@ def status_history(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, **split)
     )
 
 
-def agent_history(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, **split) -> DataFrame:
+def agent_history(events: DataFrame) -> DataFrame:
     """One assignment interval per event, agent changed or not; only the newest row flagged."""
     ev = events.select("LeadID", "StockCode", "AssignedAgent",
                        F.col("AssignmentDate").alias("InvoiceDate"))
-    nb = ordered_neighbours(ev, "LeadID", EVENT_ORDER, next_cols=["InvoiceDate"],
-                            hot_rows=hot_rows, **split)
+    nb = ordered_neighbours(ev, "LeadID", EVENT_ORDER, next_cols=["InvoiceDate"])
     return nb.select(
         "LeadID", "StockCode", "AssignedAgent",
         F.col("InvoiceDate").alias("AssignmentStartDate"),
@@ -83,7 +80,7 @@ def agent_history(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, **split)
     )
 
 
-def event_neighbours(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, **split) -> DataFrame:
+def event_neighbours(events: DataFrame) -> DataFrame:
     """Each lead event with the previous and next event times and a last-event flag.
 
     One neighbour pass serves the status history, the agent history and the
@@ -91,7 +88,7 @@ def event_neighbours(events: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, **spli
     """
     ev = events.select("LeadID", "StockCode", "Status", "AssignedAgent", "InvoiceDate")
     return ordered_neighbours(ev, "LeadID", EVENT_ORDER, next_cols=["InvoiceDate"],
-                              prev_cols=["InvoiceDate"], hot_rows=hot_rows, **split)
+                              prev_cols=["InvoiceDate"])
 
 
 def histories_from_neighbours(nb: DataFrame, max_days: int = 2) -> dict[str, DataFrame]:
@@ -116,40 +113,39 @@ def histories_from_neighbours(nb: DataFrame, max_days: int = 2) -> dict[str, Dat
 
 
 def reflag_last(history: DataFrame, order: Sequence[str], flags: Sequence[str],
-                key: str = "LeadID", hot_rows: int = DEFAULT_HOT_ROWS, **split) -> DataFrame:
+                key: str = "LeadID") -> DataFrame:
     """Set each of ``flags`` true on exactly the last row of each key in ``order``, false elsewhere.
 
     Every row is kept, repeats included, and no other column changes; when
     identical rows share the last place one of them is flagged.  Running it
     twice gives the same table.
     """
-    nb = ordered_neighbours(history, key, order, hot_rows=hot_rows, **split)
+    nb = ordered_neighbours(history, key, order)
     return nb.select(*[F.col("_is_last").alias(c) if c in flags else F.col(c) for c in history.columns])
 
 
-def repair_status_flags(history: DataFrame, **kw) -> DataFrame:
+def repair_status_flags(history: DataFrame) -> DataFrame:
     """Exactly the newest row of each lead is marked IsLastStatus and IsActive."""
-    return reflag_last(history, STATUS_REPAIR_ORDER, ["IsLastStatus", "IsActive"], **kw)
+    return reflag_last(history, STATUS_REPAIR_ORDER, ["IsLastStatus", "IsActive"])
 
 
-def repair_agent_flags(history: DataFrame, **kw) -> DataFrame:
+def repair_agent_flags(history: DataFrame) -> DataFrame:
     """Exactly the newest row of each lead is marked IsLastAssignedAgent."""
-    return reflag_last(history, AGENT_REPAIR_ORDER, ["IsLastAssignedAgent"], **kw)
+    return reflag_last(history, AGENT_REPAIR_ORDER, ["IsLastAssignedAgent"])
 
 
-def reflag_late_status(history: DataFrame, **kw) -> DataFrame:
+def reflag_late_status(history: DataFrame) -> DataFrame:
     """Recompute IsLastStatus only; IsActive and end dates stay as stored."""
     order = (*STATUS_REPAIR_ORDER, "IsActive")
-    return reflag_last(history, order, ["IsLastStatus"], **kw)
+    return reflag_last(history, order, ["IsLastStatus"])
 
 
-def reflag_late_agent(history: DataFrame, **kw) -> DataFrame:
+def reflag_late_agent(history: DataFrame) -> DataFrame:
     """Recompute IsLastAssignedAgent; end dates stay as stored."""
-    return reflag_last(history, AGENT_REPAIR_ORDER, ["IsLastAssignedAgent"], **kw)
+    return reflag_last(history, AGENT_REPAIR_ORDER, ["IsLastAssignedAgent"])
 
 
-def sla_report(history: DataFrame, max_days: int = 2, hot_rows: int = DEFAULT_HOT_ROWS,
-               **split) -> DataFrame:
+def sla_report(history: DataFrame, max_days: int = 2) -> DataFrame:
     """Agent history plus the gap to the previous assignment in calendar days and the breach flag.
 
     The gap counts date boundaries between the two wall-clock times (48h 2m
@@ -157,8 +153,7 @@ def sla_report(history: DataFrame, max_days: int = 2, hot_rows: int = DEFAULT_HO
     NULL gap gives a NULL breach.  Every row is kept.
     """
     order = (*AGENT_REPAIR_ORDER, "IsLastAssignedAgent")
-    nb = ordered_neighbours(history, "LeadID", order, prev_cols=["AssignmentStartDate"],
-                            hot_rows=hot_rows, **split)
+    nb = ordered_neighbours(history, "LeadID", order, prev_cols=["AssignmentStartDate"])
     prev = F.col("_prev_AssignmentStartDate")
     gap = F.datediff(F.to_date("AssignmentStartDate"), F.to_date(prev)).cast("int")
     return nb.select(

@@ -1,127 +1,28 @@
-"""Join helpers that stay balanced when one key carries a large share of rows.
-
-A plain shuffle join sends every row of a key to one task, so a key holding a
-third of a table becomes a third of the job in one task.  The helpers here
-find such hot keys with a pre-aggregated count (map-side combine, so the count
-itself never skews), broadcast only that bounded list, and spread the hot
-keys' rows over several salted sub-keys.  The smaller side is replicated once
-per salt for hot keys only.
-"""
+"""Joins on equally named keys that keep the left table's columns in place."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# A key with more rows than this is split over several tasks.
-DEFAULT_HOT_ROWS = 200_000
-# Upper bound on the number of hot keys kept in the broadcast list.
-MAX_HOT_KEYS = 10_000
-# Sub-keys a hot key is spread over.
-DEFAULT_SALTS = 32
-# Rows a lookup side may hold to be broadcast without a shuffle.
-BROADCAST_ROWS = 2_000_000
-# Estimated bytes a lookup side may hold to be broadcast.
-BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def _condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
-               null_safe: bool) -> Column:
-    cond = None
-    for lk, rk in pairs:
-        c = left[lk].eqNullSafe(right[rk]) if null_safe else left[lk] == right[rk]
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def _row_bytes(schema: T.StructType) -> int:
-    """A rough in-memory size of one row: 8 bytes per fixed-width field, 32 per text or binary."""
-    size = 8
-    for f in schema.fields:
-        if isinstance(f.dataType, T.StructType):
-            size += _row_bytes(f.dataType)
-        elif isinstance(f.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType)):
-            size += 32
-        else:
-            size += 8
-    return size
-
-
-def _renamed(df: DataFrame, prefix: str) -> DataFrame:
-    """``df`` with every column prefixed, so joins with a related plan stay unambiguous."""
-    return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
-
 
-def hot_keys(df: DataFrame, on: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys of ``df`` holding more than ``hot_rows`` rows, at most ``max_keys`` of them.
 
-    The largest keys are kept when there are more, so the result is bounded
-    by construction and always safe to broadcast.  It stays lazy: the count
-    runs inside the query that uses it.
-    """
-    counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > hot_rows).orderBy(F.col("_rows").desc()).limit(max_keys).select(*on)
-
-
-def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                hot: DataFrame | None = None, salts: int = DEFAULT_SALTS,
-                null_safe: bool = False) -> DataFrame:
-    """Join ``big`` to ``small`` on ``on``, spreading ``big``'s hot keys over ``salts`` tasks.
+def keyed_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
+               null_safe: bool = False) -> DataFrame:
+    """Join on ``on``; the output has ``left``'s columns, then ``right``'s others (none for semi and anti).
 
-    ``how`` is one of inner, left, left_semi or left_anti (the forms where
-    ``big`` rows can be split).  Salts come from a hash of each row's values,
-    so a recomputed task assigns the same salts.  Output columns are those of
-    ``big`` followed by ``small``'s non-key columns (none for semi and anti).
+    With ``null_safe`` a NULL key matches a NULL key.  The tables may share a
+    plan.  How rows move is left to Spark, which broadcasts a small side and
+    splits hot keys by the sizes it measures while the query runs.
     """
-    if hot is None:
-        hot = hot_keys(big, on)
-    pairs = [(k, "_h_" + k) for k in on]
-    flag = F.broadcast(_renamed(hot.select(*on), "_h_").withColumn("_hot", F.lit(True)))
-
-    def tag(df: DataFrame) -> DataFrame:
-        return df.join(flag, _condition(df, flag, pairs, null_safe), "left").select(*df.columns, "_hot")
-
-    big_s = tag(big).withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)))
-        .otherwise(F.lit(0)).cast("int"),
-    ).drop("_hot")
-    small_s = tag(small).withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                  .otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
-    s = _renamed(small_s, "_r_")
-    cond = _condition(big_s, s, pairs=[(k, "_r_" + k) for k in on], null_safe=null_safe)
-    cond = cond & (big_s["_salt"] == s["_r__salt"])
-    joined = big_s.join(s, cond, how)
+    other = right.select(*[F.col(c).alias("_r_" + c) for c in right.columns])
+    match = reduce(and_, [left[k].eqNullSafe(other["_r_" + k]) if null_safe else left[k] == other["_r_" + k]
+                          for k in on])
+    joined = left.join(other, match, how)
     if how in ("left_semi", "left_anti"):
-        return joined.drop("_salt")
-    return joined.select(*[big_s[c] for c in big.columns],
-                         *[s["_r_" + c].alias(c) for c in small.columns if c not in on])
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                broadcast_rows: int = BROADCAST_ROWS, null_safe: bool = False,
-                hot_rows: int = DEFAULT_HOT_ROWS, small_rows: int | None = None) -> DataFrame:
-    """Join a large table to a keyed lookup side, choosing the plan by measured size.
-
-    The lookup side is counted first (or ``small_rows`` is trusted when the
-    caller already knows it); within ``broadcast_rows`` rows and an estimated
-    ``BROADCAST_BYTES`` it is broadcast (no shuffle of ``big`` at all), beyond
-    that the join shuffles with hot keys salted.  Output columns are ``big``'s followed by ``small``'s non-key ones.
-    """
-    if small_rows is None:
-        small_rows = small.count()
-    if small_rows <= broadcast_rows and small_rows * _row_bytes(small.schema) <= BROADCAST_BYTES:
-        s = F.broadcast(_renamed(small, "_r_"))
-        joined = big.join(s, _condition(big, s, [(k, "_r_" + k) for k in on], null_safe), how)
-        if how in ("left_semi", "left_anti"):
-            return joined
-        return joined.select(*[big[c] for c in big.columns],
-                             *[s["_r_" + c].alias(c) for c in small.columns if c not in on])
-    return salted_join(big, small, on, how, hot=hot_keys(big, on, hot_rows), null_safe=null_safe)
+        return joined
+    return joined.select(*[left[c] for c in left.columns],
+                         *[other["_r_" + c].alias(c) for c in right.columns if c not in on])

@@ -1,21 +1,13 @@
-"""Previous and next row within a key, in a total order, without hot-key skew.
+"""Previous and next row within a key, in a total order, whatever the size of a key.
 
 Histories, SLA gaps and transition counts all need each row's neighbours in
 event order within a lead.  A window partitioned by the lead alone sorts all
 of a lead's rows in one task, which fails when one lead holds a large share of
-the data.  Here a hot key is cut into contiguous time segments:
-
-1. A pre-aggregated count per key (map-side combine) finds the hot keys and
-   their time range; the list is capped by a limit, so it is bounded, and
-   broadcast within the same query.
-2. Rows of a hot key get a segment number that never decreases along the
-   order (NULL times first), so each segment is a contiguous run.
-3. One window over (key, segment) gives the neighbours inside a segment.
-4. A small per-segment table of first and last rows, windowed by key, links
-   each segment to the next and is joined back on (key, segment), the
-   partitioning the rows already have, to fix boundary rows.
-
-The result equals ``lead``/``lag`` over the whole key, whatever the split.
+the data.  Here all rows are cut into parts of about equal size along (key,
+order), so a large key spans several parts.  A window finds the neighbours
+within each part, and the first and last row of every part, two rows each,
+link it to the parts beside it.  The result equals ``lead`` and ``lag`` over
+the whole key.
 """
 
 from __future__ import annotations
@@ -24,119 +16,59 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from changeflow.operators.joins import DEFAULT_HOT_ROWS, MAX_HOT_KEYS
 from changeflow.sources.tables import checkpoint_root
 
-# Target rows per segment of a hot key.
-DEFAULT_SEGMENT_ROWS = 100_000
-# Segments one key is cut into at most.
-MAX_SEGMENTS_PER_KEY = 100_000
 
+def in_parts(df: DataFrame, *order: str | Column) -> DataFrame:
+    """``df`` stored in parts of about equal size along ``order``, numbered by the column ``_part``.
 
-def _seconds(df: DataFrame, c: str) -> Column:
-    dtype = df.schema[c].dataType
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{c}`)")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_seconds(F.col(c))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(c)).cast("long") * 86400
-    return F.col(c).cast("double")
-
-
-def _null_time_segment(df: DataFrame, order: Sequence[str]) -> Column:
-    """Negative segment numbers for a hot key's rows without a time.
-
-    Such rows come first in the order and are ordered among themselves by
-    ``order[1]``.  When that is text, its first two UTF-8 bytes (padded with
-    zero bytes, NULL lowest) give a number that never decreases along the
-    order, so those rows split into up to 65,536 contiguous segments.
+    There are as many parts as shuffle partitions.  They are stored because
+    Spark samples the rows to place the cuts, and a second sample could place
+    them elsewhere.
     """
-    if len(order) < 2 or not isinstance(df.schema[order[1]].dataType, T.StringType):
-        return F.lit(-1)
-    head = F.rpad(F.hex(F.substring(F.encode(F.col(order[1]), "UTF-8"), 1, 2)), 4, "0")
-    code = F.conv(head, 16, 10).cast("long")
-    return F.when(F.col(order[1]).isNull(), F.lit(-65538)).otherwise(code - F.lit(65537))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialized(df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
 
 
 def ordered_neighbours(df: DataFrame, key: str, order: Sequence[str],
-                       next_cols: Sequence[str] = (), prev_cols: Sequence[str] = (),
-                       hot_rows: int = DEFAULT_HOT_ROWS,
-                       segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+                       next_cols: Sequence[str] = (), prev_cols: Sequence[str] = ()) -> DataFrame:
     """Add neighbour columns along ``order`` (each ascending, NULL first) within ``key``.
 
     Adds ``_next_<c>`` for each of ``next_cols`` (the next row's value, NULL on
     the key's last row), ``_prev_<c>`` for each of ``prev_cols``, and booleans
-    ``_is_first`` and ``_is_last``.  ``order[0]`` must be a time or number and
-    is what hot keys are split on.  Rows that tie on every ``order`` column
-    are placed in an arbitrary but consistent order among themselves.
+    ``_is_first`` and ``_is_last``.  Rows that tie on every ``order`` column
+    are ordered by the columns looked up.
     """
-    split = order[0]
-    t = _seconds(df, split)
-    seg_rows = max(1, min(segment_rows, hot_rows))
-    # The hot list is the largest keys above the threshold, capped by a limit,
-    # so its size is bounded by construction and it is broadcast inside the
-    # same query (the upstream shuffle is reused, no separate job runs).
-    stats = (df.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_rows"), F.min(t).alias("_t0"), F.max(t).alias("_t1")))
-    hot = (stats.where(F.col("_rows") > hot_rows)
-           .orderBy(F.col("_rows").desc()).limit(MAX_HOT_KEYS)
-           .select(F.col(key).alias("_hk"), "_t0", "_t1",
-                   F.least(F.ceil(F.col("_rows") / F.lit(seg_rows)), F.lit(MAX_SEGMENTS_PER_KEY))
-                   .cast("long").alias("_k")))
-
-    width = F.greatest((F.col("_t1") - F.col("_t0")) / F.col("_k"), F.lit(1.0))
-    segment = (F.when(F.col("_k").isNull(), F.lit(0))
-               .when(t.isNull(), _null_time_segment(df, order))
-               .otherwise(F.least(F.floor((t - F.col("_t0")) / width), F.col("_k") - 1))
-               .cast("long"))
-    ev = (df.join(F.broadcast(hot), df[key] == F.col("_hk"), "left")
-          .withColumn("_seg", segment)
-          .withColumn("_hot", F.col("_k").isNotNull())
-          .drop("_hk", "_t0", "_t1", "_k"))
-
-    w = Window.partitionBy(key, "_seg").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    cols = list(dict.fromkeys(list(next_cols) + list(prev_cols)))
-    ev = ev.select(
-        *df.columns, "_seg", "_hot",
-        *[F.lead(c).over(w).alias("_n_" + c) for c in next_cols],
-        *[F.lag(c).over(w).alias("_p_" + c) for c in prev_cols],
-        F.lead(F.lit(1)).over(w).isNull().alias("_seg_last"),
-        F.lag(F.lit(1)).over(w).isNull().alias("_seg_first"),
-    )
-
-    row = F.struct(*[F.col(c) for c in list(dict.fromkeys(list(order) + cols))])
-    ends = (ev.where(F.col("_hot")).groupBy(key, "_seg")
-            .agg(F.min(row).alias("_first"), F.max(row).alias("_last")))
-    wl = Window.partitionBy(key).orderBy("_seg")
-    links = ends.select(
-        F.col(key).alias("_lk"), F.col("_seg").alias("_ls"),
-        F.lead("_first").over(wl).alias("_next_seg_first"),
-        F.lag("_last").over(wl).alias("_prev_seg_last"),
-    )
-    # Rows are already partitioned by (key, segment) for the window, so this
-    # join only shuffles the small links table.
-    out = ev.join(links, (ev[key] == F.col("_lk")) & (ev["_seg"] == F.col("_ls")), "left")
-    return out.select(
+    rows = in_parts(df, key, *order)
+    by = list(dict.fromkeys([*order, *next_cols, *prev_cols]))
+    row = F.struct(key, *by)
+    ends = rows.groupBy("_part").agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    across = Window.orderBy("_part")
+    links = ends.select(F.col("_part").alias("_at"), F.lead("first").over(across).alias("_after"),
+                        F.lag("last").over(across).alias("_before"))
+
+    within = Window.partitionBy("_part", key).orderBy(*[F.col(c).asc_nulls_first() for c in by])
+    near = rows.select("*", F.lead(row).over(within).alias("_n"), F.lag(row).over(within).alias("_p"))
+
+    def or_beyond(here: str, beyond: str) -> Column:
+        return F.coalesce(here, F.when(F.col(f"{beyond}.{key}").eqNullSafe(F.col(key)), F.col(beyond)))
+
+    # One row per part, so the links are small whatever the data.
+    linked = near.join(F.broadcast(links), F.col("_part") == F.col("_at")).select(
+        *df.columns, or_beyond("_n", "_after").alias("_n"), or_beyond("_p", "_before").alias("_p"))
+    return linked.select(
         *df.columns,
-        *[F.when(F.col("_seg_last") & F.col("_hot"), F.col("_next_seg_first." + c))
-          .otherwise(F.col("_n_" + c)).alias("_next_" + c) for c in next_cols],
-        *[F.when(F.col("_seg_first") & F.col("_hot"), F.col("_prev_seg_last." + c))
-          .otherwise(F.col("_p_" + c)).alias("_prev_" + c) for c in prev_cols],
-        (F.col("_seg_first") & F.col("_prev_seg_last").isNull()).alias("_is_first"),
-        (F.col("_seg_last") & F.col("_next_seg_first").isNull()).alias("_is_last"),
-    )
+        *[F.col(f"_n.{c}").alias("_next_" + c) for c in next_cols],
+        *[F.col(f"_p.{c}").alias("_prev_" + c) for c in prev_cols],
+        F.col("_p").isNull().alias("_is_first"), F.col("_n").isNull().alias("_is_last"))
 
 
 def materialized(df: DataFrame) -> DataFrame:
     """``df`` written once to the session's checkpoint folder and read back.
 
-    Neighbour lookups read their input in several branches (hot-key counts,
-    the window, segment ends).  When the input is itself a shuffle-heavy
-    derivation, writing it once is cheaper than recomputing it per branch,
-    and the reliable checkpoint also survives the loss of executors.
+    For tables that are read more than once: later reads neither recompute
+    ``df`` nor depend on executors that may be lost.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

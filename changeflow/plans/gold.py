@@ -20,7 +20,7 @@ from changeflow.operators.history import (
     reflag_late_agent, reflag_late_status, repair_agent_flags, repair_status_flags, sla_report,
     status_history,
 )
-from changeflow.operators.joins import lookup_join
+from changeflow.operators.joins import keyed_join
 from changeflow.operators.ranking import rank_by_score
 from changeflow.operators.sequence import materialized, ordered_neighbours
 from changeflow.plans.incremental import create_or_upsert, incremental_run
@@ -34,23 +34,22 @@ def derive_lead_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status intervals between consecutive lead events, the newest row flagged."""
-    return status_history(materialized(derive_lead_events(spark, data_dir)))
+    return status_history(derive_lead_events(spark, data_dir))
 
 
 def lead_agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agent-assignment intervals between consecutive lead events, the newest row flagged."""
-    return agent_history(materialized(derive_lead_events(spark, data_dir)))
+    return agent_history(derive_lead_events(spark, data_dir))
 
 
 # -- incremental refresh ---------------------------------------------------------
 
 
-def replace_leads(stored: DataFrame | None, touched: DataFrame, fresh: DataFrame,
-                   touched_rows: int | None = None) -> DataFrame:
+def replace_leads(stored: DataFrame | None, touched: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored rows of untouched leads plus the fresh rows of touched leads."""
     if stored is None:
         return fresh
-    kept = lookup_join(stored, touched, ["LeadID"], "left_anti", small_rows=touched_rows)
+    kept = keyed_join(stored, touched, ["LeadID"], "left_anti")
     return kept.unionByName(fresh.select(*stored.columns))
 
 
@@ -76,19 +75,18 @@ def refresh_gold(spark: SparkSession, silver_feed: DataFrame, gold: Warehouse,
         touched = keep_upserts(batch).select(F.col("InvoiceNo").alias("LeadID")).distinct()
         touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(touched)
-        n = touched.count()
-        leads = touched.withColumnRenamed("LeadID", "InvoiceNo")
-        if silver_table is not None:
-            state = lookup_join(silver_table, leads, ["InvoiceNo"], "left_semi", small_rows=n)
-        else:
-            upto = silver_feed.where(F.col("_commit_version") < new_cursor)
-            state = silver_state(lookup_join(upto, leads, ["InvoiceNo"], "left_semi", small_rows=n))
-        events = materialized(lead_events(state))
+        rows = (silver_feed.where(F.col("_commit_version") < new_cursor) if silver_table is None else silver_table)
+        if gold.has_table("current"):  # the first run touches every lead
+            leads = touched.withColumnRenamed("LeadID", "InvoiceNo")
+            rows = keyed_join(rows, leads, ["InvoiceNo"], "left_semi")
+        events = lead_events(silver_state(rows) if silver_table is None else rows)
+        # Long descriptions and other columns that no gold table has need not be stored.
+        events = materialized(events.drop("Description", "Quantity", "UnitPrice", "CustomerID", "Country"))
         fresh = histories_from_neighbours(materialized(event_neighbours(events)))
         names = ["status_history", "agent_history"] + (["sla_report"] if with_sla else [])
-        tables = {"current": replace_leads(gold.table("current"), touched, current_snapshot(events), n)}
+        tables = {"current": replace_leads(gold.table("current"), touched, current_snapshot(events))}
         for name in names:
-            tables[name] = replace_leads(gold.table(name), touched, fresh[name], n)
+            tables[name] = replace_leads(gold.table(name), touched, fresh[name])
         return tables
 
     try:

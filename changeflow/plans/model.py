@@ -8,8 +8,7 @@ Only leads whose history runs past the early window are used for training,
 so the label is never part of the features.  Leads are split into training
 and held-out sets by a hash of LeadID, so the split is stable across runs.
 
-Everything is grouped aggregation and one lookup join (salted for hot
-leads), and the model is Spark ML's logistic regression, trained across the
+Everything is grouped aggregation and one join, and the model is Spark ML's logistic regression, trained across the
 cluster.
 """
 
@@ -23,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators.joins import lookup_join
+from changeflow.operators.joins import keyed_join
 from changeflow.operators.sequence import materialized
 from changeflow.plans.gold import derive_lead_events
 from changeflow.sources.tables import work_root
@@ -43,7 +42,7 @@ def lead_features(events: DataFrame, early_days: int = EARLY_DAYS) -> DataFrame:
         F.max("InvoiceDate").alias("_last"),
         F.max_by("Status", last).alias("final_status"),
     ).where(F.col("_first").isNotNull())
-    early = lookup_join(dated, per_lead.select("LeadID", "_first"), ["LeadID"], "inner").where(
+    early = keyed_join(dated, per_lead.select("LeadID", "_first"), ["LeadID"], "inner").where(
         F.col("InvoiceDate") <= F.col("_first") + F.expr(f"INTERVAL {early_days} DAYS"))
     q = F.col("Quantity")
     feats = early.groupBy("LeadID").agg(

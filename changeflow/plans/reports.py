@@ -177,7 +177,7 @@ def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of consecutive (from, to) status pairs across all leads, with distinct leads."""
     ev = derive_lead_events(spark, data_dir).select("LeadID", "StockCode", "InvoiceDate", "Status")
-    nb = ordered_neighbours(materialized(ev), "LeadID", EVENT_ORDER, next_cols=["Status"])
+    nb = ordered_neighbours(ev, "LeadID", EVENT_ORDER, next_cols=["Status"])
     pairs = nb.where(~F.col("_is_last")).select(
         "LeadID", F.col("Status").alias("from_status"), F.col("_next_Status").alias("to_status"))
     per_lead = pairs.groupBy("from_status", "to_status", "LeadID").agg(F.count(F.lit(1)).alias("_n"))
@@ -187,7 +187,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (lead, status): intervals, closed intervals and whole seconds spent in closed ones."""
-    hist = status_history(materialized(derive_lead_events(spark, data_dir)))
+    hist = status_history(derive_lead_events(spark, data_dir))
     closed = F.col("StatusStartDate").isNotNull() & F.col("StatusEndDate").isNotNull()
     return hist.groupBy("LeadID", "Status").agg(
         F.count(F.lit(1)).alias("intervals"),
@@ -200,7 +200,7 @@ def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def reassignment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lead: events, distinct agents, agent changes between events, first and last agent."""
     ev = derive_lead_events(spark, data_dir).select("LeadID", "StockCode", "InvoiceDate", "AssignedAgent")
-    nb = ordered_neighbours(materialized(ev), "LeadID", EVENT_ORDER, next_cols=["AssignedAgent"])
+    nb = ordered_neighbours(ev, "LeadID", EVENT_ORDER, next_cols=["AssignedAgent"])
     changed = ~F.col("_is_last") & ~F.col("AssignedAgent").eqNullSafe(F.col("_next_AssignedAgent"))
     order = F.struct("InvoiceDate", "StockCode")
     per_agent = nb.groupBy("LeadID", "AssignedAgent").agg(
@@ -418,7 +418,7 @@ def lead_reactivations(spark: SparkSession, data_dir: str, idle_days: int = REAC
     """
     ev = derive_lead_events(spark, data_dir).where(F.col("InvoiceDate").isNotNull()).select(
         "LeadID", "StockCode", "InvoiceDate", "Status")
-    nb = ordered_neighbours(materialized(ev), "LeadID", EVENT_ORDER, prev_cols=["InvoiceDate"])
+    nb = ordered_neighbours(ev, "LeadID", EVENT_ORDER, prev_cols=["InvoiceDate"])
     back = nb.where(F.col("_prev_InvoiceDate").isNotNull()
                     & (F.col("InvoiceDate") > F.col("_prev_InvoiceDate") + F.expr(f"INTERVAL {idle_days} DAYS")))
     per_lead = back.groupBy(F.trunc(F.to_date("InvoiceDate"), "month").alias("month"), "LeadID").agg(

@@ -27,7 +27,7 @@ from changeflow.operators.changes import (
     next_cursor, overwrite_changes, upsert,
 )
 from changeflow.operators.dedupe import keep_greatest
-from changeflow.operators.joins import lookup_join
+from changeflow.operators.joins import keyed_join
 from changeflow.operators.sequence import materialized
 from changeflow.plans.incremental import incremental_run
 from changeflow.sources.tables import Warehouse, work_root
@@ -248,7 +248,7 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The latest date seen per (lead, version) is pre-aggregated, turned into a
     running maximum over earlier versions (a lead has one row per version, so
-    that window is small), and joined back with hot leads salted.
+    that window is small), and joined back.
     """
     ups = keep_upserts(read(spark, data_dir, "silver_feed"))
     per_version = ups.groupBy("InvoiceNo", "_commit_version").agg(F.max("InvoiceDate").alias("_vmax"))
@@ -257,7 +257,7 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = per_version.select("InvoiceNo", "_commit_version", F.max("_vmax").over(w).alias("seen_max_date"))
     rows = ups.where(F.col("InvoiceDate").isNotNull()).select(
         "InvoiceNo", "StockCode", "InvoiceDate", "_commit_version")
-    joined = lookup_join(rows, seen, ["InvoiceNo", "_commit_version"], "inner")
+    joined = keyed_join(rows, seen, ["InvoiceNo", "_commit_version"], "inner")
     late = joined.where(F.col("seen_max_date") > F.col("InvoiceDate"))
     return late.select(
         "InvoiceNo", "StockCode", "InvoiceDate", "_commit_version", "seen_max_date",

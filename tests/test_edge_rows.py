@@ -50,7 +50,7 @@ def test_silver_has_eight_rows_and_keeps_keys(spark):
 
 def test_histories_flags_and_sla(spark):
     events = lead_events(_silver(spark))
-    status = {(r.LeadID, r.StockCode): r for r in status_history(events, hot_rows=1, segment_rows=1).collect()}
+    status = {(r.LeadID, r.StockCode): r for r in status_history(events).collect()}
     assert status[("100", "A")].StatusEndDate == jan(3, 23, 59)
     assert status[("100", "B")].Status == "QUALIFIED" and status[("100", "B")].StatusEndDate == jan(6, 0, 1)
     assert status[("100", "C")].IsLastStatus and status[("100", "C")].IsActive

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from changeflow.plans import bronze, gold, reports, silver
 
@@ -22,18 +26,31 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def single_task_exchanges(plan: str) -> list[str]:
+    """Exchanges into one task, but for those of an aggregate with one row per task or numbered part."""
+    lines = plan.split("\n")
+    found = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            source = next((x for x in lines[i + 1:] if "Aggregate(" in x or "Scan" in x or "Exchange" in x), "")
+            if not re.search(r"Aggregate\(keys?=\[(_part#\d+)?\]", source):
+                found.append(line)
+    return found
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
 def test_no_python_and_no_single_task_rows(spark, sf0001, query):
     plan = _plan(query(spark, sf0001))
     assert not any(node in plan for node in PYTHON_NODES)
-    lines = plan.split("\n")
-    for i, line in enumerate(lines):
-        if "Exchange SinglePartition" in line:
-            # Allowed only below a final window over a score histogram or above a
-            # partial aggregate, where at most one row per group or partition arrives.
-            below = "\n".join(lines[i + 1:i + 4])
-            above = "\n".join(lines[max(0, i - 3):i])
-            assert "partial_" in below or "Window" in above, line
+    assert not single_task_exchanges(plan)
+
+
+def test_a_global_window_over_all_leads_is_noticed(spark, sf0001):
+    leads = silver.read(spark, sf0001, "lead_current")
+    ranked = leads.withColumn("rank", F.rank().over(Window.orderBy(F.desc("TotalCalls"))))
+    assert single_task_exchanges(_plan(ranked))
+    per_lead = leads.groupBy("LeadID").count().withColumn("rank", F.rank().over(Window.orderBy("count")))
+    assert single_task_exchanges(_plan(per_lead))
 
 
 def test_workbook_reading_is_the_python_step(spark, sf0001):

@@ -24,8 +24,8 @@ events = st.lists(st.tuples(leads, codes, times), min_size=1, max_size=40)
 
 
 @SETTINGS
-@given(rows=events, hot=st.integers(1, 6), seg=st.integers(1, 4))
-def test_split_neighbours_match_plain_window(spark, rows, hot, seg):
+@given(rows=events)
+def test_neighbours_match_plain_window(spark, rows):
     # Keys (lead, code) are unique in events, so keep the first of each.
     seen, unique = set(), []
     for r in rows:
@@ -37,8 +37,7 @@ def test_split_neighbours_match_plain_window(spark, rows, hot, seg):
                                              F.col("StockCode").asc_nulls_first())
     plain = df.select("LeadID", "StockCode", F.lead("InvoiceDate").over(w), F.lag("StockCode").over(w),
                       F.lead(F.lit(1)).over(w).isNull())
-    got = ordered_neighbours(df, "LeadID", EVENT_ORDER, next_cols=["InvoiceDate"], prev_cols=["StockCode"],
-                             hot_rows=hot, segment_rows=seg)
+    got = ordered_neighbours(df, "LeadID", EVENT_ORDER, next_cols=["InvoiceDate"], prev_cols=["StockCode"])
     got = got.select("LeadID", "StockCode", "_next_InvoiceDate", "_prev_StockCode", "_is_last")
     assert normalized(got.collect()) == normalized(plain.collect())
 

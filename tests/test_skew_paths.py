@@ -1,4 +1,4 @@
-"""Hot-key paths give exactly the results of the plain plans they replace."""
+"""Neighbours and ranks that are found in parts equal those of plain windows, and large keys are spread."""
 
 from __future__ import annotations
 
@@ -6,78 +6,71 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from changeflow.operators.history import EVENT_ORDER
-from changeflow.operators.joins import hot_keys, lookup_join, salted_join
+from changeflow.operators.joins import keyed_join
 from changeflow.operators.ranking import rank_by_score
-from changeflow.operators.sequence import ordered_neighbours
+from changeflow.operators.sequence import in_parts, ordered_neighbours
 from changeflow.plans.gold import derive_lead_events
 from changeflow.plans.silver import read
 from tests.conftest import normalized
 
 
-def _events(spark, data_dir):
-    return derive_lead_events(spark, data_dir).select("LeadID", "StockCode", "InvoiceDate", "Status")
-
-
-def test_split_neighbours_equal_plain_window(spark, sf001):
-    ev = _events(spark, sf001)
-    w = Window.partitionBy("LeadID").orderBy(F.col("InvoiceDate").asc_nulls_first(),
-                                             F.col("StockCode").asc_nulls_first())
-    plain = ev.select("LeadID", "StockCode", F.lead("InvoiceDate").over(w).alias("n"),
-                      F.lag("Status").over(w).alias("p"), F.lead(F.lit(1)).over(w).isNull().alias("last"))
-    # Every lead with more than 40 rows is split into segments of about 7 rows.
-    split = ordered_neighbours(ev, "LeadID", EVENT_ORDER, next_cols=["InvoiceDate"], prev_cols=["Status"],
-                               hot_rows=40, segment_rows=7)
-    got = split.select("LeadID", "StockCode", F.col("_next_InvoiceDate").alias("n"),
-                       F.col("_prev_Status").alias("p"), F.col("_is_last").alias("last"))
-    assert normalized(got.collect()) == normalized(plain.collect())
-
-
-def test_split_spreads_the_hot_lead(spark, sf001):
-    ev = _events(spark, sf001)
-    biggest = ev.groupBy("LeadID").count().orderBy(F.desc("count")).first()
-    out = ordered_neighbours(ev, "LeadID", EVENT_ORDER, hot_rows=100, segment_rows=50)
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "_seg" in plan
-    assert biggest["count"] > 100
-
-
-def test_salted_join_equals_plain_join(spark, sf001):
-    feed = read(spark, sf001, "silver_feed").select("InvoiceNo", "StockCode", "_commit_version")
-    leads = feed.select("InvoiceNo").distinct().where(F.col("InvoiceNo") < "10001")
-    hot = hot_keys(feed, ["InvoiceNo"], hot_rows=50)
-    assert hot.count() >= 1
-    for how in ("inner", "left_semi", "left_anti"):
-        tagged = leads.withColumn("tag", F.lit(1))
-        plain = feed.join(tagged, "InvoiceNo", how)
-        salted = salted_join(feed, tagged, ["InvoiceNo"], how, hot=hot, salts=4)
-        assert normalized(salted.collect()) == normalized(plain.select(*salted.columns).collect())
-    big = lookup_join(feed, leads, ["InvoiceNo"], "left_semi", broadcast_rows=0, hot_rows=50)
-    assert big.count() == feed.join(leads, "InvoiceNo", "left_semi").count()
-
-
-def test_distributed_rank_equals_window_rank(spark, sf001):
-    cur = read(spark, sf001, "lead_current").withColumn("s", F.col("TotalCalls") + F.col("TotalChats"))
-    cur = cur.unionByName(cur.limit(3).withColumn("s", F.lit(None).cast("long")).withColumn(
+def _assert_neighbours_match(events):
+    in_order = Window.partitionBy("LeadID").orderBy(F.col("InvoiceDate").asc_nulls_first(), F.col("StockCode").asc_nulls_first())
+    plain = events.select("LeadID", "StockCode", F.lead("InvoiceDate").over(in_order), F.lag("StockCode").over(in_order),
+                          F.lag(F.lit(1)).over(in_order).isNull(), F.lead(F.lit(1)).over(in_order).isNull())
+    found = ordered_neighbours(events, "LeadID", EVENT_ORDER, next_cols=["InvoiceDate"], prev_cols=["StockCode"])
+    found = found.select("LeadID", "StockCode", "_next_InvoiceDate", "_prev_StockCode", "_is_first", "_is_last")
+    assert normalized(found.collect()) == normalized(plain.collect())
+
+
+def _largest_share(events) -> float:
+    """Of all rows, those in the largest part."""
+    sizes = [r["count"] for r in in_parts(events, "LeadID", *EVENT_ORDER).groupBy("_part").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_neighbours_equal_plain_window(spark, sf001):
+    _assert_neighbours_match(derive_lead_events(spark, sf001).select("LeadID", "StockCode", "InvoiceDate"))
+
+
+def _one_lead(spark, time: str):
+    """Made-up events of one lead, 4000 rows of which one is very old."""
+    return spark.range(4000).select(
+        F.lit("L1").alias("LeadID"), F.format_string("P%05d", "id").alias("StockCode"),
+        F.when(F.col("id") == 0, F.lit("0001-01-01 00:00:00")).otherwise(F.expr(time)).cast("timestamp_ntz").alias("InvoiceDate"))
+
+
+def test_large_lead_with_one_very_old_row_is_spread(spark):
+    events = _one_lead(spark, "cast(timestamp_seconds(1700000000 + id * 60) as string)")
+    assert _largest_share(events) < 0.3  # of 8 parts
+    _assert_neighbours_match(events)
+
+
+def test_large_lead_without_times_is_spread(spark):
+    events = _one_lead(spark, "cast(null as string)")
+    assert _largest_share(events) < 0.3
+    _assert_neighbours_match(events)
+
+
+def test_missing_keys_are_one_key(spark):
+    # Made-up events without a lead.
+    _assert_neighbours_match(_one_lead(spark, "cast(null as string)").withColumn("LeadID", F.lit(None).cast("string")))
+
+
+def test_ranks_equal_plain_window(spark, sf001):
+    leads = read(spark, sf001, "lead_current").withColumn("s", F.col("TotalCalls") + F.col("TotalChats"))
+    leads = leads.unionByName(leads.limit(3).withColumn("s", F.lit(None).cast("long")).withColumn(
         "LeadID", F.concat(F.lit("x"), "LeadID")))
-    w = Window.orderBy(F.col("s").desc_nulls_last())
-    expected = cur.select("LeadID", F.rank().over(w).alias("rank"), F.dense_rank().over(w).alias("dense_rank"))
-    for limit, rows in ((10**6, 10**6), (0, 0)):
-        got = rank_by_score(cur, "s", single_task_limit=limit, broadcast_rows=rows)
-        assert normalized(got.select("LeadID", "rank", "dense_rank").collect()) == normalized(expected.collect())
-
-
-def test_hot_lead_without_times_splits_and_matches_plain_window(spark):
-    # Made-up events: one lead with many rows lacking a time, plus a few dated rows.
-    rows = [("L1", f"{c}{i:03d}", None) for c in "ABCDEFGH" for i in range(25)]
-    rows += [("L1", "Z1", "2024-01-01 00:00:00"), ("L1", None, None), ("L2", "A", None)]
-    ev = spark.createDataFrame(rows, "LeadID string, StockCode string, t string").selectExpr(
-        "LeadID", "StockCode", "CAST(t AS TIMESTAMP_NTZ) AS InvoiceDate")
-    w = Window.partitionBy("LeadID").orderBy(F.col("InvoiceDate").asc_nulls_first(),
-                                             F.col("StockCode").asc_nulls_first())
-    plain = ev.select("LeadID", "StockCode", F.lead("StockCode").over(w).alias("n"),
-                      F.lag("StockCode").over(w).alias("p"), F.lead(F.lit(1)).over(w).isNull().alias("last"))
-    split = ordered_neighbours(ev, "LeadID", EVENT_ORDER, next_cols=["StockCode"], prev_cols=["StockCode"],
-                               hot_rows=10, segment_rows=5)
-    got = split.select("LeadID", "StockCode", F.col("_next_StockCode").alias("n"),
-                       F.col("_prev_StockCode").alias("p"), F.col("_is_last").alias("last"))
-    assert normalized(got.collect()) == normalized(plain.collect())
+    by_score = Window.orderBy(F.col("s").desc_nulls_last())
+    expected = leads.select("LeadID", F.rank().over(by_score), F.dense_rank().over(by_score))
+    found = rank_by_score(leads, "s").select("LeadID", "rank", "dense_rank")
+    assert normalized(found.collect()) == normalized(expected.collect())
+
+
+def test_keyed_join_matches_missing_keys_only_if_asked(spark):
+    left = spark.createDataFrame([(1, "a"), (None, "b")], "k int, v string")
+    right = spark.createDataFrame([(1, "x"), (None, "y")], "k int, w string")
+    assert normalized(keyed_join(left, right, ["k"]).collect()) == normalized([(1, "a", "x")])
+    assert keyed_join(left, right, ["k"], "left_anti").collect() == [(None, "b")]
+    assert keyed_join(left, right, ["k"], null_safe=True).count() == 2
+    assert keyed_join(left, left, ["k"], "left_semi", null_safe=True).columns == ["k", "v"]
