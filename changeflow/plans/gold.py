@@ -67,12 +67,14 @@ def refresh_gold(spark: SparkSession, silver_feed: DataFrame, gold: Warehouse,
 
     The silver rows come from folding the feed, or from ``silver_table`` when
     given: the published silver table matching the feed's newest version,
-    which saves rereading the feed's history on every run.
+    which saves rereading the feed's history on every run.  Lines deleted from
+    that table count as changes of their lead, and a lead without lines goes.
     """
     cached: list[DataFrame] = []
 
     def step(batch: DataFrame, new_cursor: int) -> dict[str, DataFrame]:
-        touched = keep_upserts(batch).select(F.col("InvoiceNo").alias("LeadID")).distinct()
+        changed = keep_upserts(batch) if silver_table is None else batch
+        touched = changed.select(F.col("InvoiceNo").alias("LeadID")).distinct()
         touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(touched)
         rows = (silver_feed.where(F.col("_commit_version") < new_cursor) if silver_table is None else silver_table)

@@ -269,11 +269,12 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, bronze_feed: DataFrame, silver: Warehouse,
-                 at: dt.datetime | str | None = None) -> dict:
+                 at: dt.datetime | str | None = None, keyed: bool = False) -> dict:
     """Rebuild silver from the whole bronze feed and append the write to silver's feed.
 
     The silver feed records the rewrite as one version: the previous rows as
-    deletes and the new rows as inserts.  Table and feed version publish together.
+    deletes and the new rows as inserts, or with ``keyed`` only the lines that
+    differ.  Table and feed version publish together.
     """
     rows = clean_bronze_changes(changes_from(bronze_feed, 0))
     version = silver.next_feed_version("silver")
@@ -281,6 +282,8 @@ def build_silver(spark: SparkSession, bronze_feed: DataFrame, silver: Warehouse,
     old = silver.table("silver")
 
     def change(written: dict) -> DataFrame:
+        if keyed and old is not None:
+            return diff_changes(old, written["silver"], KEY, version, stamp)
         return overwrite_changes(old, written["silver"], version, stamp)
 
     return silver.publish(tables={"silver": rows}, feeds={"silver": (change, [version])})

@@ -161,6 +161,10 @@ class Warehouse:
         c = self.state().get("cursor")
         return default if c is None else int(c)
 
+    def source(self) -> str | None:
+        """The stream that last named itself when it published."""
+        return self.state().get("source")
+
     # -- writing -----------------------------------------------------------
 
     def register(self, tables: Mapping[str, str]) -> dict:
@@ -172,14 +176,15 @@ class Warehouse:
         prev = self.state()
         run = prev["run"] + 1
         commit = {"run": run, "tables": {**prev["tables"], **dict(tables)}, "feeds": prev["feeds"],
-                  "cursor": prev.get("cursor")}
+                  "cursor": prev.get("cursor"), "source": prev.get("source")}
         self._files.publish_text(f"{self.root}/_commits/{run:08d}.json", json.dumps(commit, indent=1))
         return commit
 
     def publish(self, tables: Mapping[str, DataFrame] | None = None,
                 feeds: Mapping[str, tuple[DataFrame | Callable[[dict], DataFrame], list[int]]] | None = None,
                 cursor: int | None = None,
-                before_commit: Callable[[], None] | None = None) -> dict:
+                before_commit: Callable[[], None] | None = None,
+                source: str | None = None) -> dict:
         """Write new table versions and feed segments, then publish them with ``cursor``.
 
         ``feeds`` maps a table name to (rows, versions they carry); rows may
@@ -187,6 +192,8 @@ class Warehouse:
         back from Parquet), so a feed derived from a new table version does
         not recompute it.  Tables not named keep their published version;
         ``cursor`` None keeps the cursor.
+        ``source`` names the stream the rows come from; a feed written by
+        another stream starts afresh.
         ``before_commit`` runs after every write and before the commit; if it
         raises, nothing becomes visible.
         """
@@ -207,6 +214,8 @@ class Warehouse:
                 df = df(written)
             path = f"{self.root}/feeds/{name}/{folder}"
             df.write.mode("errorifexists").parquet(path)
+            if source is not None and source != self.source():
+                new_feeds[name] = []
             new_feeds.setdefault(name, []).append({"path": path, "versions": sorted(versions)})
         if before_commit is not None:
             before_commit()
@@ -215,6 +224,7 @@ class Warehouse:
             "tables": new_tables,
             "feeds": new_feeds,
             "cursor": prev.get("cursor") if cursor is None else int(cursor),
+            "source": source or prev.get("source"),
         }
         self._files.publish_text(f"{self.root}/_commits/{run:08d}.json", json.dumps(commit, indent=1))
         return commit
