@@ -2,10 +2,8 @@
 
 Every text is cut into units: its lines, and the sentences within them.  Units
 are normalised and hashed, the hashes are grouped over all documents, and the
-first occurrence of each, by doc_id and place, is kept.  A run of neighbouring
-repeated units goes when it has at least ``LEAST_WORDS`` words, so short
-phrases that texts share by chance stay.  Removed stretches are reported by
-their offsets in the original text.
+first occurrence of each, by doc_id and place, is kept; every later one goes.
+Removed stretches are reported by their offsets in the original text.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.staging import documents, staged
 
-LEAST_WORDS = 10
 # Units of fewer words are too common to be looked up; they go with the repeated units around them.
 UNIT_WORDS = 4
 UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)|\n", re.DOTALL)
@@ -46,7 +43,7 @@ def repeated_spans(found: list[tuple[int, int, int, bytes]], repeated: set[int])
             continue
         while run and run[-1] not in repeated:
             run.pop()
-        if run and sum(found[j][2] for j in run) >= LEAST_WORDS:
+        if run:
             spans.append((found[run[0]][0], found[run[-1]][1]))
         run = []
     return spans

@@ -23,6 +23,13 @@ def test_later_copies_of_a_passage_go(spark):
     assert remove_repeated_passages(docs(spark, {})).collect() == []
 
 
+def test_a_single_short_line_goes_too(spark):
+    line = prose(8, 9)
+    texts = {1: f"{prose(9, 20)}\n{line}\n{prose(10, 20)}", 2: f"{prose(11, 20)}\n{line}\n{prose(12, 20)}"}
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(docs(spark, texts)).collect()}
+    assert rows == {1: texts[1], 2: texts[2].replace(line, "")}
+
+
 def check(spark, codes, queries, k):
     rows = [(i, c) for i, c in enumerate(codes)]
     table = spark.createDataFrame([*rows, (None, 1), (999, None)], "id long, code long")
