@@ -19,33 +19,26 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.staging import documents, staged
 
-# Units of fewer words are too common to be looked up; they go with the repeated units around them.
-UNIT_WORDS = 4
 UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)|\n", re.DOTALL)
 
 
-def units(text: str) -> list[tuple[int, int, int, bytes]]:
-    """(start, end, words, hash) of every unit; the hash is of the lower-case words."""
+def units(text: str) -> list[tuple[int, int, bytes]]:
+    """(start, end, hash) of every unit; the hash is of the lower-case words."""
     found = []
     for m in UNIT.finditer(text):
         words = m[0].lower().split()
         if words:
-            found.append((*m.span(), len(words), xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))))
+            found.append((*m.span(), xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))))
     return found
 
 
-def repeated_spans(found: list[tuple[int, int, int, bytes]], repeated: set[int]) -> list[tuple[int, int]]:
+def repeated_spans(found: list[tuple[int, int, bytes]], repeated: set[int]) -> list[tuple[int, int]]:
     """(start, end) of the runs to remove, given the numbers of repeated units."""
-    spans, run = [], []
-    for i, unit in enumerate([*found, None]):
-        if unit and (i in repeated or (run and unit[2] < UNIT_WORDS)):
-            run.append(i)
-            continue
-        while run and run[-1] not in repeated:
-            run.pop()
-        if run:
-            spans.append((found[run[0]][0], found[run[-1]][1]))
-        run = []
+    spans, last = [], None
+    for i in sorted(repeated & set(range(len(found)))):
+        start = spans.pop()[0] if spans and last == i - 1 else found[i][0]
+        spans.append((start, found[i][1]))
+        last = i
     return spans
 
 
@@ -60,8 +53,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(d, i, u[3]) for d, t in zip(batch["doc_id"], batch["text"], strict=True)
-                    for i, u in enumerate(units(t)) if u[2] >= UNIT_WORDS]
+            rows = [(d, i, u[2]) for d, t in zip(batch["doc_id"], batch["text"], strict=True)
+                    for i, u in enumerate(units(t))]
             yield pd.DataFrame(rows, columns=["doc_id", "unit", "hash"])
 
     found = staged(docs.where("doc_id is not null and text is not null").select("doc_id", "text")

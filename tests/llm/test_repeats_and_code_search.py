@@ -15,8 +15,8 @@ def test_later_copies_of_a_passage_go(spark):
     texts = {1: f"{prose(4, 20)}. {passage} {prose(5, 9)}.", 2: f"{prose(6, 20)}.\n{passage.upper()}\n{prose(7, 9)}.",
              3: "Of the. To be.", 4: "Of the. To be.", 5: "", 6: None, 7: passage + "\n" + passage, None: passage}
     rows = {r.doc_id: r for r in remove_repeated_passages(docs(spark, texts).selectExpr("*", "1 as hash", "2 as unit")).collect()}
-    assert all(rows[d].text == texts[d] for d in (1, 3, 4, 5, 6, None))
-    assert rows[7].text.strip() == ""
+    assert all(rows[d].text == texts[d] for d in (1, 3, 5, 6, None))
+    assert rows[4].text.strip() == rows[7].text.strip() == ""
     (gone,) = rows[2].removed
     assert texts[2][gone.start:gone.end].strip() == passage.upper()
     assert rows[2].text == texts[2][:gone.start] + texts[2][gone.end:]
@@ -30,6 +30,13 @@ def test_a_single_short_line_goes_too(spark):
     assert rows == {1: texts[1], 2: texts[2].replace(line, "")}
 
 
+def test_passages_of_short_lines_go(spark):
+    listed = "\n".join(prose(n, 1 + n % 3) for n in range(300, 340))
+    texts = {1: f"{prose(13, 20)}\n{listed}", 2: f"{listed}\n{prose(14, 20)}", 3: "\u6625\u7720\u4e0d\u89c9\u6653", 4: "\u6625\u7720\u4e0d\u89c9\u6653"}
+    rows = {r.doc_id: r.text.strip() for r in remove_repeated_passages(docs(spark, texts)).collect()}
+    assert rows == {1: texts[1], 2: prose(14, 20), 3: texts[3], 4: ""}
+
+
 def check(spark, codes, queries, k):
     rows = [(i, c) for i, c in enumerate(codes)]
     table = spark.createDataFrame([*rows, (None, 1), (999, None)], "id long, code long")
