@@ -30,10 +30,11 @@ ASSIGN_LENGTH, ACCESS_LENGTH = 12, 18
 # Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "literal")
 
+# No part has an upper length, and none gives back what it took, so the time stays in proportion to the text.
+VALUE = r"""(?:(?P<quote>["'`])(?P<quoted>(?:[^"'`\\\n]++|(?!(?P=quote))["'`]|\\.)++)(?P=quote)""" \
+        r"""|\$?\{?(?P<bare>[^\s"'`,;{}()]++))"""
 # name = "literal", "name": "literal", name := other_name, name => ${other_name}
-PAIR = re.compile(r"""(?P<name>[A-Za-z_][\w.-]{0,99})["'`]?[ \t]{0,9}(?::=|=>|[:=])[ \t]{0,9}"""
-                  r"""(?:(?P<quote>["'`])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\.){1,1000})(?P=quote)"""
-                  r"""|\$?\{?(?P<bare>[^\s"'`,;{}()]{1,1000}))""", re.ASCII)
+PAIR = re.compile(r"""(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)["'`]?[ \t]*+(?::=|=>|[:=])[ \t]*+""" + VALUE, re.ASCII)
 
 # How strongly a part of a name speaks for a secret; the score of a pair is this times its literal's.
 SENSITIVE_PARTS = {
