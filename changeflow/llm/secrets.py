@@ -33,8 +33,16 @@ KINDS = ("assign", "access", "hex", "literal")
 # No part has an upper length, and none gives back what it took, so the time stays in proportion to the text.
 VALUE = r"""(?:(?P<quote>["'`])(?P<quoted>(?:[^"'`\\\n]++|(?!(?P=quote))["'`]|\\.)++)(?P=quote)""" \
         r"""|\$?\{?(?P<bare>[^\s"'`,;{}()]++))"""
-# name = "literal", "name": "literal", name := other_name, name => ${other_name}
-PAIR = re.compile(r"""(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)["'`]?[ \t]*+(?::=|=>|[:=])[ \t]*+""" + VALUE, re.ASCII)
+NAME = r"""(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)"""
+SIGN = r"(?P<sign>:=|=>|[:=])"
+# name = "literal", "name": "literal", name := other_name, name => ${other_name}, name[] = "literal", name string = "literal"
+PAIR = re.compile(NAME + r"""["'`]?(?:\[\w*+\]|[ \t]++string)?+[ \t]*+""" + SIGN + r"[ \t]*+" + VALUE, re.ASCII)
+# What follows "name:" in a declaration: str = "literal", Optional[str] = "literal", &'static str = "literal"
+PART = r"""["']?[A-Za-z_](?:[\w.-]|::)*+["']?(?:[\[<][^=:;\n]*[\]>])?\??"""
+TYPED = re.compile(r"[ \t]*+(?P<type>(?>(?:&(?:'\w++[ \t]++)?)?" + PART + r"(?:[ \t]*+\|[ \t]*+" + PART + r")*+))[ \t]*+=(?![=>])[ \t]*+" + VALUE,
+                   re.ASCII)
+# A pair inside a bare value, such as a parameter of an address.
+INNER = re.compile(NAME + SIGN + "(?![:=])", re.ASCII)
 
 # How strongly a part of a name speaks for a secret; the score of a pair is this times its literal's.
 SENSITIVE_PARTS = {
@@ -68,14 +76,49 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
         return []
     literals: dict[str, tuple[int, int]] = {}
     found = set()
-    for m in PAIR.finditer(text):
-        group = "quoted" if m["quoted"] is not None else "bare"
-        value = m[group]
-        span = literals.get(value, m.span(group)) if group == "bare" else m.span(group)
-        literals[m["name"]] = span
-        if (score := name_score(m["name"])) and score * literal_score(text[slice(*span)]) >= LEAST_SCORE:
+
+    def assign(name: str, span: tuple[int, int]) -> None:
+        literals[name] = span
+        if (score := name_score(name)) and score * literal_score(text[slice(*span)]) >= LEAST_SCORE:
             found.add(span)
-    return sorted(found)
+
+    at = 0
+    while m := PAIR.search(text, at):
+        pairs = [(m["name"], m)]
+        if m["sign"] == ":" and (typed := TYPED.match(text, m.end("sign"))):
+            # "environment: AUTH_KEY=..." reads like a declaration, so the type may be a name too.
+            # A plain word may as well be a secret before a sign; only what has a type's own marks is surely none.
+            pairs = ([] if re.search(r"[\[<?]|::", typed["type"]) else pairs) + [(m["name"], typed), (typed["type"], typed)]
+        for name, value in pairs:
+            group = "quoted" if value["quoted"] is not None else "bare"
+            assign(name, literals.get(value[group], value.span(group)) if group == "bare" else value.span(group))
+        at = value.end()
+        if group == "bare":
+            inner, at = _inner_pairs(text, *value.span("bare"))
+            for name, span in inner:
+                assign(name, span)
+    whole: list[tuple[int, int]] = []
+    for span in sorted(found, key=lambda s: (s[0], -s[1])):
+        if not whole or span[1] > whole[-1][1]:
+            whole.append(span)
+    return whole
+
+
+def _inner_pairs(text: str, start: int, end: int) -> tuple[list[tuple[str, tuple[int, int]]], int]:
+    """Sensitive names and their values inside a bare value, and where to read on.
+
+    A value ends where the next sensitive name begins.  A name right behind a
+    sensitive name's sign belongs to that one's value.
+    """
+    names = []
+    for m in INNER.finditer(text, start, end):
+        if m.end() == end and text[end:end + 1] in ("'", '"', "`"):
+            end = m.start()
+            break
+        if name_score(m["name"]) and not (names and names[-1].end() == m.start()):
+            names.append(m)
+    ends = [m.start() - (text[m.start() - 1] == "&") for m in names[1:]] + [end]
+    return [(m["name"], (m.end(), e)) for m, e in zip(names, ends, strict=False)], end
 
 
 def find_spans(text: str) -> list[tuple[str, int, int]]:
