@@ -129,9 +129,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    found = find_contamination(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text holds a benchmark item.
+
+    Each row is judged by its own text, so a missing or shared doc_id makes no
+    difference.  Rows without text stay.
+    """
+    digest = F.sha2(F.col("text").cast("binary"), 256)
+    found = find_contamination(docs.select(digest.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_digest")).distinct()
+    return docs.withColumn("_digest", digest).join(found, "_digest", "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

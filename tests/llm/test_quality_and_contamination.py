@@ -62,6 +62,13 @@ def test_edited_items_are_found(spark):
     assert contamination.find_contamination(docs(spark, texts), bench.limit(0)).collect() == []
 
 
+def test_contaminated_rows_without_id_go(spark):
+    item = prose(30, 30)
+    rows = [(None, f"x {item} y"), (None, prose(31, 40)), (None, None), (1, item), (2, prose(32, 40)), (2, f"{item} z")]
+    left = contamination.drop_contaminated(docs(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.text) for r in left.collect()} == {rows[1], rows[2], rows[4]} and left.columns == docs(spark, rows).columns
+
+
 def test_pipeline_on_made_up_documents(spark, tmp_path):
     """Junk, a near copy and a leak go; the rest is packed with its secret masked (the secret is made up)."""
     item = prose(999, 30)
