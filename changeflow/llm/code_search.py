@@ -27,8 +27,12 @@ QUERY_STEP = 20
 
 
 def sign_code(vector: Column) -> Column:
-    """A long whose bits say which of a vector's first 64 numbers are positive; NULL without a vector."""
-    bits = F.transform(F.slice(vector, 1, CODE_BITS),
+    """A long whose bits say which of a vector's numbers are positive; NULL without a vector.
+
+    A vector of more than 64 numbers doesn't fit and is an error.
+    """
+    too_long = F.raise_error(F.concat(F.lit(f"a code holds {CODE_BITS} numbers, but a vector has "), F.size(vector)))
+    bits = F.transform(F.when(F.size(vector) > CODE_BITS, too_long).otherwise(vector),
                        lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
     return F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
 

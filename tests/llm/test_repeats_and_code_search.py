@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from changeflow.llm.code_search import nearest_codes, sign_code
 from changeflow.llm.repeated_passages import remove_repeated_passages
 
@@ -63,3 +65,6 @@ def test_search_equals_brute_force(spark):
 def test_sign_code(spark):
     rows = spark.createDataFrame([([0.5, -1.0, 2.0] + [0.0] * 60 + [1.0],), (None,)], "v array<float>")
     assert [x[0] for x in rows.select(sign_code(rows.v)).collect()] == [5 - (1 << 63), None]
+    longer = spark.createDataFrame([([1.0] * 65,)], "v array<float>")
+    with pytest.raises(Exception, match="a vector has 65"):
+        longer.select(sign_code(longer.v)).collect()
