@@ -23,7 +23,7 @@ from changeflow.functions.typing import (
     decimal_from_text, integer_from_text, timestamp_from_text, trimmed,
 )
 from changeflow.operators.changes import (
-    changes_from, diff_changes, drop_change_metadata, keep_upserts, latest_per_key,
+    UPSERT_TYPES, changes_from, diff_changes, drop_change_metadata, keep_upserts, latest_per_key,
     next_cursor, overwrite_changes, upsert,
 )
 from changeflow.operators.dedupe import keep_greatest
@@ -183,6 +183,33 @@ def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- queries over the change feeds ---------------------------------------------
 
 
+def line_fates(bronze_feed: DataFrame) -> DataFrame:
+    """What became of a bronze feed's rows, counted per (InvoiceNo, StockCode, _commit_version).
+
+    ``ignored_rows`` are deletes and pre-images, ``keyless_rows`` lack an
+    InvoiceNo, one row of a line's newest version is among ``surviving_rows``,
+    and ``superseded_rows`` lost to it.  Every row is in exactly one column.
+    """
+    upsert_row = F.coalesce(F.col("_change_type").isin(*UPSERT_TYPES), F.lit(False))
+    counts = bronze_feed.groupBy(*KEY, "_commit_version").agg(
+        F.count(F.lit(1)).alias("feed_rows"), F.count(F.when(upsert_row, 1)).alias("_offered"))
+    offered, keyed = F.col("_offered"), F.col("InvoiceNo").isNotNull()
+    # A line has one row per version here, so these windows stay small.
+    newest = F.max(F.when(offered > 0, F.col("_commit_version"))).over(Window.partitionBy(*KEY))
+    survives = F.when(keyed & (offered > 0) & (F.col("_commit_version") == newest), 1).otherwise(0).cast("long")
+    return counts.withColumn("surviving_rows", survives).select(
+        *KEY, "_commit_version", "feed_rows", (F.col("feed_rows") - offered).alias("ignored_rows"),
+        F.when(keyed, 0).otherwise(offered).alias("keyless_rows"),
+        F.when(keyed, offered - F.col("surviving_rows")).otherwise(0).alias("superseded_rows"), "surviving_rows")
+
+
+def bronze_to_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bronze commit, how many of its rows were ignored, keyless, superseded or reached silver."""
+    fates = line_fates(read(spark, data_dir, "bronze_feed"))
+    return fates.groupBy("_commit_version").agg(*[F.sum(c).alias(c) for c in (
+        "feed_rows", "ignored_rows", "keyless_rows", "superseded_rows", "surviving_rows")])
+
+
 def feed_upsert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze feed inserts and post-images without the feed columns, repeats kept."""
     return drop_change_metadata(keep_upserts(read(spark, data_dir, "bronze_feed")))
@@ -563,3 +590,18 @@ SELECT * FROM ({SILVER_FROM_BRONZE_FEED_SQL}) s WHERE NOT EXISTS (
   HAVING max(_commit_version) FILTER (WHERE _change_type = 'delete')
        > max(_commit_version) FILTER (WHERE _change_type IN ('insert', 'update_postimage')))
 """
+
+# The versions of silver's rows, then what is left of each version's feed rows.
+BRONZE_TO_SILVER_SQL = "WITH survivors AS (" + SILVER_FROM_BRONZE_FEED_SQL.replace(
+    "SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country\nFROM",
+    "SELECT _commit_version AS v\nFROM") + """),
+surviving AS (SELECT v, count(*) AS n FROM survivors GROUP BY v),
+counts AS (
+  SELECT _commit_version, count(*) AS feed_rows,
+         count(*) FILTER (WHERE _change_type NOT IN ('insert', 'update_postimage')) AS ignored_rows,
+         count(*) FILTER (WHERE _change_type IN ('insert', 'update_postimage') AND InvoiceNo IS NULL) AS keyless_rows
+  FROM bronze_feed GROUP BY _commit_version)
+SELECT _commit_version, feed_rows, ignored_rows, keyless_rows,
+       feed_rows - ignored_rows - keyless_rows - COALESCE(n, 0) AS superseded_rows, COALESCE(n, 0) AS surviving_rows
+FROM counts LEFT JOIN surviving ON v = _commit_version
+"""

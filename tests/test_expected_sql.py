@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from changeflow.plans import gold, reports, silver
+from changeflow.plans import actions, gold, gold_feed, reports, sales, silver
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -65,6 +65,13 @@ CASES = {
                                     reports.LEAD_ENGAGEMENT_LEADERBOARD_SQL),
     "silver_delete_audit": (reports.silver_delete_audit, reports.SILVER_DELETE_AUDIT_SQL),
     "lead_reactivations": (reports.lead_reactivations, reports.LEAD_REACTIVATIONS_SQL),
+    "return_sale_matches": (sales.return_sale_matches, sales.RETURN_SALE_MATCHES_SQL),
+    "products_bought_together": (sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "agent_handover_latency": (actions.agent_handover_latency, actions.AGENT_HANDOVER_LATENCY_SQL),
+    "qualification_attribution": (actions.qualification_attribution, actions.QUALIFICATION_ATTRIBUTION_SQL),
+    "gold_refresh_with_actions": (actions.gold_refresh_with_actions, actions.GOLD_WITH_ACTIONS_SQL),
+    "gold_change_feed": (gold_feed.gold_change_feed, gold_feed.GOLD_CHANGE_FEED_SQL),
+    "bronze_to_silver_reconciliation": (silver.bronze_to_silver_reconciliation, silver.BRONZE_TO_SILVER_SQL),
 }
 
 SLOW = {"gold_replay_each_version": (gold.gold_replay_each_version, gold.GOLD_REPLAY_RUNS_SQL)}

@@ -18,7 +18,7 @@ def _col(i: int) -> str:
     return s
 
 
-def write_xlsx(path: str, sheets: dict[str, list[list]], inline: bool = False) -> None:
+def write_xlsx(path: str, sheets: dict[str, list[list]], inline: bool = False, compress: bool = False) -> None:
     """Write sheets of rows; str cells become shared (or inline) strings, numbers stay numbers.
 
     A cell value of None is left out of the row (an absent cell); a tuple
@@ -61,7 +61,7 @@ def write_xlsx(path: str, sheets: dict[str, list[list]], inline: bool = False) -
             + "</Relationships>")
     sst = (f'<?xml version="1.0"?><sst {_NS}>'
            + "".join(f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in shared) + "</sst>")
-    with zipfile.ZipFile(path, "w") as z:
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED if compress else zipfile.ZIP_STORED) as z:
         z.writestr("[Content_Types].xml", "<Types/>")
         z.writestr("xl/workbook.xml", workbook)
         z.writestr("xl/_rels/workbook.xml.rels", rels)
