@@ -101,10 +101,9 @@ def count_actions(current: DataFrame, actions: DataFrame) -> DataFrame:
 
 def publish_with_actions(events: DataFrame, actions: DataFrame, gold: Warehouse) -> dict:
     """Publish snapshot, leaderboard and the actions on unknown leads in one commit."""
-    current = materialized(current_snapshot(events))
-    counted = materialized(count_actions(current, actions))
+    path, current = gold.write_version("current", count_actions(current_snapshot(events), actions))
     return gold.publish(tables={
-        "current": counted, "leaderboard": leaderboard(counted),
+        "current": path, "leaderboard": leaderboard(current),
         "unknown_lead_actions": keyed_join(actions, current, ["LeadID"], "left_anti")})
 
 

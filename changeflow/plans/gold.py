@@ -2,9 +2,10 @@
 
 The incremental refresh reads the silver change feed from the published
 cursor, finds the leads its upserts touch, and recomputes those leads from
-all of their silver rows.  Untouched leads keep their stored rows, so any
-split of versions, a replay or a late event gives the same tables as one full
-run.  Outputs and the new cursor are published in one commit.
+all of their events, old ones as the published histories hold them.
+Untouched leads keep their stored rows, so any split of versions, a replay or
+a late event gives the same tables as one full run.  Outputs and the new
+cursor are published in one commit.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import schemas
-from changeflow.operators.changes import diff_changes, keep_upserts, overwrite_changes
+from changeflow.operators.changes import diff_changes, keep_upserts, overwrite_changes, upsert
 from changeflow.operators.history import (
     AGENT_REPAIR_ORDER, STATUS_REPAIR_ORDER, agent_history, current_snapshot, event_neighbours, histories_from_neighbours, lead_events,
     reflag_late_agent, reflag_late_status, repair_agent_flags, repair_status_flags, sla_report,
@@ -44,6 +45,9 @@ def lead_agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- incremental refresh ---------------------------------------------------------
 
+# What the gold tables need of an event.
+EVENT_COLUMNS = ["LeadID", "StockCode", "Status", "InvoiceDate", "AssignedAgent", "Calls", "Chats"]
+
 
 def replace_leads(stored: DataFrame | None, touched: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored rows of untouched leads plus the fresh rows of touched leads."""
@@ -53,22 +57,30 @@ def replace_leads(stored: DataFrame | None, touched: DataFrame, fresh: DataFrame
     return kept.unionByName(fresh.select(*stored.columns))
 
 
+def stored_events(gold: Warehouse, leads: DataFrame) -> DataFrame:
+    """The events of ``leads`` as the published histories hold them: each event has one row in either."""
+    status, agents = (keyed_join(gold.table(name), leads, ["LeadID"], "left_semi") for name in ("status_history", "agent_history"))
+    return keyed_join(status.select("LeadID", "StockCode", "Status", F.col("StatusStartDate").alias("InvoiceDate")),
+                      agents.select("LeadID", "StockCode", "AssignedAgent"), ["LeadID", "StockCode"], null_safe=True).select(
+        *EVENT_COLUMNS[:-2], F.lit(1).alias("Calls"), F.lit(1).alias("Chats"))
+
+
 def refresh_gold(spark: SparkSession, silver_feed: DataFrame, gold: Warehouse,
                  until_version: int | None = None, with_sla: bool = False,
                  before_commit=None, silver_table: DataFrame | None = None) -> dict | None:
     """One incremental gold run from the published cursor (0 if none).
 
     Reads feed versions from the cursor up to ``until_version`` (all if None),
-    recomputes every lead with upserts among them from all its silver rows
-    below the new cursor, replaces those leads in the snapshot and histories
-    (and the SLA report with ``with_sla``), and publishes the outputs with
-    the cursor, the highest version read plus one.  Returns the commit, or
-    None when there are no new changes (nothing is written).
-
-    The silver rows come from folding the feed, or from ``silver_table`` when
-    given: the published silver table matching the feed's newest version,
-    which saves rereading the feed's history on every run.  Lines deleted from
-    that table count as changes of their lead, and a lead without lines goes.
+    recomputes every lead with upserts among them, replaces those leads in the
+    snapshot and histories (and the SLA report with ``with_sla``), and publishes
+    the outputs with the cursor, the highest version read plus one.  Returns the
+    commit, or None when there are no new changes (nothing is written).
+
+    The new lines replace or join the events that the histories already hold,
+    so the feed below the cursor is not read again.  ``silver_table``, when
+    given, takes the place of both: it is the published silver table matching
+    the feed's newest version.  Lines deleted from that table count as changes
+    of their lead, and a lead without lines goes.
     """
     cached: list[DataFrame] = []
 
@@ -77,13 +89,16 @@ def refresh_gold(spark: SparkSession, silver_feed: DataFrame, gold: Warehouse,
         touched = changed.select(F.col("InvoiceNo").alias("LeadID")).distinct()
         touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(touched)
-        rows = (silver_feed.where(F.col("_commit_version") < new_cursor) if silver_table is None else silver_table)
-        if gold.has_table("current"):  # the first run touches every lead
+        known = gold.has_table("current")  # the first run touches every lead
+        if silver_table is None:
+            events = lead_events(silver_state(batch)).select(*EVENT_COLUMNS)
+            if known:
+                events = upsert(stored_events(gold, touched), events, ["LeadID", "StockCode"], null_safe=True, check_keys=False)
+        else:
             leads = touched.withColumnRenamed("LeadID", "InvoiceNo")
-            rows = keyed_join(rows, leads, ["InvoiceNo"], "left_semi")
-        events = lead_events(silver_state(rows) if silver_table is None else rows)
-        # Long descriptions and other columns that no gold table has need not be stored.
-        events = materialized(events.drop("Description", "Quantity", "UnitPrice", "CustomerID", "Country"))
+            rows = keyed_join(silver_table, leads, ["InvoiceNo"], "left_semi") if known else silver_table
+            events = lead_events(rows).select(*EVENT_COLUMNS)
+        events = materialized(events)
         fresh = histories_from_neighbours(materialized(event_neighbours(events)))
         names = ["status_history", "agent_history"] + (["sla_report"] if with_sla else [])
         tables = {"current": replace_leads(gold.table("current"), touched, current_snapshot(events))}

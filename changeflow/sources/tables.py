@@ -180,13 +180,24 @@ class Warehouse:
         self._files.publish_text(f"{self.root}/_commits/{run:08d}.json", json.dumps(commit, indent=1))
         return commit
 
-    def publish(self, tables: Mapping[str, DataFrame] | None = None,
+    def write_version(self, name: str, df: DataFrame) -> tuple[str, DataFrame]:
+        """Write a new version of a table that no reader sees yet; returns its path and the rows read back.
+
+        For tables that others are computed from: give the path to
+        :meth:`publish` and compute from the rows.
+        """
+        path = f"{self.root}/tables/{name}/run-{self.state()['run'] + 1:08d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path, self.spark.read.schema(df.schema).parquet(path)
+
+    def publish(self, tables: Mapping[str, DataFrame | str] | None = None,
                 feeds: Mapping[str, tuple[DataFrame | Callable[[dict], DataFrame], list[int]]] | None = None,
                 cursor: int | None = None,
                 before_commit: Callable[[], None] | None = None,
                 source: str | None = None) -> dict:
         """Write new table versions and feed segments, then publish them with ``cursor``.
 
+        A table given as a path is published as it is (see :meth:`write_version`).
         ``feeds`` maps a table name to (rows, versions they carry); rows may
         also be a function of the just-written tables (name to DataFrame read
         back from Parquet), so a feed derived from a new table version does
@@ -204,10 +215,10 @@ class Warehouse:
         new_tables = dict(prev["tables"])
         written = {}
         for name, df in (tables or {}).items():
-            path = f"{self.root}/tables/{name}/{folder}"
-            df.write.mode("errorifexists").parquet(path)
-            new_tables[name] = path
-            written[name] = self.spark.read.schema(df.schema).parquet(path)
+            if isinstance(df, str):
+                new_tables[name], written[name] = df, self.spark.read.parquet(df)
+            else:
+                new_tables[name], written[name] = self.write_version(name, df)
         new_feeds = {k: list(v) for k, v in prev["feeds"].items()}
         for name, (df, versions) in (feeds or {}).items():
             if callable(df):
