@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.lookup import with_values
 from changeflow.llm.staging import documents, staged
 
 UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)|\n", re.DOTALL)
@@ -45,24 +46,27 @@ def repeated_spans(found: list[tuple[int, int, bytes]], repeated: set[int]) -> l
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages, and removed (start, end) in code points of the original text.
 
-    Rows that share a doc_id count as one document; rows without doc_id are
-    neither changed nor taken as a first occurrence.  Missing texts stay
-    missing.
+    Rows with one doc_id and different texts are documents of their own, in a
+    fixed order; rows that repeat both count as one document.  Rows without
+    doc_id are neither changed nor taken as a first occurrence.  Missing texts
+    stay missing.  An existing column ``removed`` is replaced.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    tag = F.xxhash64("text").alias("tag")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(d, i, u[2]) for d, t in zip(batch["doc_id"], batch["text"], strict=True)
-                    for i, u in enumerate(units(t))]
-            yield pd.DataFrame(rows, columns=["doc_id", "unit", "hash"])
-
-    found = staged(docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-                   .mapInPandas(hashed, f"doc_id {kind}, unit int, hash binary"))
-    place = F.struct("doc_id", "unit")
-    first = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    later = (found.join(first.select("hash", "first"), "hash").where(place != F.col("first"))
-             .groupBy("doc_id").agg(F.collect_set("unit").alias("_units")))
+            rows = [(d, g, i, u[2]) for d, g, t in batch.itertuples(index=False) for i, u in enumerate(units(t))]
+            yield pd.DataFrame(rows, columns=["doc_id", "tag", "unit", "hash"])
+
+    found = staged(docs.where("doc_id is not null and text is not null").select("doc_id", tag, "text")
+                   .mapInPandas(hashed, f"doc_id {kind}, tag long, unit int, hash binary"))
+    place = F.struct("doc_id", "tag", "unit")
+    first = (found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n"))
+             .where("first <> last").select("hash", "first", "n"))
+    # One line may be in every document, so its many rows must not meet in one task.
+    later = (with_values(found, ["hash"], first, "n", "doc_id").where(place != F.col("first"))
+             .groupBy("doc_id", "tag").agg(F.collect_set("unit").alias("units")))
 
     @F.pandas_udf("array<struct<start:int,end:int>>")
     def spans(texts: pd.Series, repeated: pd.Series) -> pd.Series:
@@ -73,9 +77,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def kept(texts: pd.Series, removed: pd.Series) -> pd.Series:
         return pd.Series([_without(t, r) for t, r in zip(texts, removed, strict=True)], dtype=object)
 
-    # The join brings both kinds of rows together once; unchanged texts skip the second function's work.
-    return (docs.join(later, "doc_id", "left").withColumn("removed", spans("text", "_units"))
-            .withColumn("text", kept("text", "removed")).select(*docs.columns, "removed"))
+    # Rows travel whole, so that no column of theirs clashes with those added here.
+    rows = docs.select("doc_id", tag, F.struct(*docs.columns).alias("row"))
+    cut = (rows.join(later, ["doc_id", "tag"], "left").withColumn("removed", spans("row.text", "units"))
+           .withColumn("text", kept("row.text", "removed")))
+    others = [c for c in docs.columns if c != "removed"]
+    return cut.select(*[F.col("text" if c == "text" else f"row.`{c}`").alias(c) for c in others], "removed")
 
 
 def _without(text: str | None, removed: list) -> str | None:

@@ -39,6 +39,25 @@ def test_passages_of_short_lines_go(spark):
     assert rows == {1: texts[1], 2: prose(14, 20), 3: texts[3], 4: ""}
 
 
+def test_first_of_each_unit_stays_and_all_later_ones_go(spark):
+    # Made-up documents that share one line; ids repeat with other texts, and whole rows repeat.
+    rng = random.Random(5)
+    lines = [prose(n, 1 + n % 4) for n in range(400, 460)]
+    rows = [(rng.randint(0, 150), "\n".join(["in every document", *rng.choices(lines, k=3)])) for _ in range(300)]
+    rows += rows[:5] + [(200, "one of a kind\nin every document"), (200, "two of a kind\nin every document")]
+    df = docs(spark, rows).selectExpr("*", "1 as units", "'old' as removed", "2 as row", "3 as tag")
+    result = remove_repeated_passages(df)
+    assert result.columns == [*df.columns[:-3], "row", "tag", "removed"]
+    got = [(r.doc_id, tuple(r.text.split("\n"))) for r in result.collect()]
+    assert len(got) == len(rows)
+    left = {}
+    for doc_id, text in set(got):
+        for line in filter(None, text):
+            left.setdefault(line, []).append(doc_id)
+    holders = {line: min(d for d, t in rows if line in t.split("\n")) for _, t in rows for line in t.split("\n")}
+    assert left == {line: [doc_id] for line, doc_id in holders.items()}
+
+
 def check(spark, codes, queries, k):
     rows = [(i, c) for i, c in enumerate(codes)]
     table = spark.createDataFrame([*rows, (None, 1), (999, None)], "id long, code long")
