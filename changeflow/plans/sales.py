@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.operators.joins import keyed_join
@@ -83,6 +83,39 @@ def frequent_pairs(silver: DataFrame, baskets_per_pair: int = BASKETS_PER_PAIR,
         (F.col("baskets") / F.col("_a") / (F.col("_b") / total)).alias("lift"))
 
 
+OFFERS = 5
+
+
+def next_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five products to offer each known customer, by what is bought together with earlier purchases."""
+    silver = materialized(silver_state(read(spark, data_dir, "silver_feed")).select("InvoiceNo", "StockCode", "CustomerID", "Quantity"))
+    return offers(silver, frequent_pairs(silver))
+
+
+def offers(silver: DataFrame, pairs: DataFrame, most: int = OFFERS) -> DataFrame:
+    """Each customer's ``most`` likeliest next products, and the purchase that speaks for each.
+
+    A product counts if it forms a pair with a purchased one and was not
+    purchased itself; its confidence is the highest from any purchase, the
+    first by code point of several.  Ranks run from the highest confidence,
+    equal ones by code point.
+    """
+    bought = materialized(silver.where("Quantity > 0 and StockCode is not null and CustomerID is not null")
+                          .select("CustomerID", "StockCode").distinct())
+    both_ways = pairs.select(F.explode(F.array(*[
+        F.struct(F.col(a).alias("StockCode"), F.col(b).alias("offer"), F.col(c).alias("confidence"))
+        for a, b, c in (("product_a", "product_b", "confidence_ab"), ("product_b", "product_a", "confidence_ba"))])).alias("p")).select("p.*")
+    # The least of (-confidence, code) is the best reason, and partial results meet before the shuffle.
+    best = (keyed_join(bought, both_ways, ["StockCode"])
+            .groupBy("CustomerID", F.col("offer").alias("StockCode"))
+            .agg(F.min(F.struct((-F.col("confidence")).alias("minus"), "StockCode")).alias("_best")))
+    new = keyed_join(best, bought, ["CustomerID", "StockCode"], "left_anti")
+    # A customer has at most as many rows here as there are products in pairs.
+    rank = F.row_number().over(Window.partitionBy("CustomerID").orderBy("_best.minus", "StockCode"))
+    return new.withColumn("offer_rank", rank).where(F.col("offer_rank") <= most).select(
+        "CustomerID", "offer_rank", "StockCode", F.col("_best.StockCode").alias("because_of"), (-F.col("_best.minus")).alias("confidence"))
+
+
 # -- expected-result SQL (DuckDB, tables as views under their names) -------------------
 
 RETURN_SALE_MATCHES_SQL = "WITH " + SILVER_STATE_SQL_CTE + """,
@@ -110,3 +143,19 @@ SELECT p.product_a, p.product_b, p.baskets, p.baskets / n AS support, p.baskets
 FROM pairs p JOIN products a ON p.product_a = a.StockCode JOIN products b ON p.product_b = b.StockCode, total
 WHERE p.baskets * 1000 >= n
 """
+
+NEXT_PRODUCT_OFFERS_SQL = "WITH " + SILVER_STATE_SQL_CTE + ", pairs AS (" + PRODUCTS_BOUGHT_TOGETHER_SQL + """),
+bought AS (SELECT DISTINCT CustomerID, StockCode FROM silver_state
+           WHERE Quantity > 0 AND StockCode IS NOT NULL AND CustomerID IS NOT NULL),
+reasons AS (SELECT product_a AS had, product_b AS offer, confidence_ab AS confidence FROM pairs
+            UNION ALL SELECT product_b, product_a, confidence_ba FROM pairs),
+candidates AS (
+  SELECT CustomerID, offer, had, confidence,
+         row_number() OVER (PARTITION BY CustomerID, offer ORDER BY confidence DESC, had) AS _rn
+  FROM bought b JOIN reasons r ON r.had = b.StockCode
+  WHERE NOT EXISTS (SELECT 1 FROM bought x WHERE x.CustomerID = b.CustomerID AND x.StockCode = r.offer)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY confidence DESC, offer) AS offer_rank
+           FROM candidates WHERE _rn = 1)
+SELECT CustomerID, CAST(offer_rank AS INTEGER) AS offer_rank, offer AS StockCode, had AS because_of, confidence
+FROM ranked WHERE offer_rank <= 5
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from changeflow.plans import actions, gold, gold_feed, reports, sales, silver
+from changeflow.plans import actions, corrections, gold, gold_feed, reports, sales, silver
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -71,6 +71,8 @@ CASES = {
     "qualification_attribution": (actions.qualification_attribution, actions.QUALIFICATION_ATTRIBUTION_SQL),
     "gold_refresh_with_actions": (actions.gold_refresh_with_actions, actions.GOLD_WITH_ACTIONS_SQL),
     "gold_change_feed": (gold_feed.gold_change_feed, gold_feed.GOLD_CHANGE_FEED_SQL),
+    "next_product_offers": (sales.next_product_offers, sales.NEXT_PRODUCT_OFFERS_SQL),
+    "silver_undo_commit": (corrections.silver_undo_commit, corrections.SILVER_UNDO_COMMIT_SQL),
     "bronze_to_silver_reconciliation": (silver.bronze_to_silver_reconciliation, silver.BRONZE_TO_SILVER_SQL),
 }
 
