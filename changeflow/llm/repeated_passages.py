@@ -62,8 +62,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     found = staged(docs.where("doc_id is not null and text is not null").select("doc_id", tag, "text")
                    .mapInPandas(hashed, f"doc_id {kind}, tag long, unit int, hash binary"))
     place = F.struct("doc_id", "tag", "unit")
-    first = (found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n"))
-             .where("first <> last").select("hash", "first", "n"))
+    first = staged(found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n"))
+                   .where("first <> last").select("hash", "first", "n"))
     # One line may be in every document, so its many rows must not meet in one task.
     later = (with_values(found, ["hash"], first, "n", "doc_id").where(place != F.col("first"))
              .groupBy("doc_id", "tag").agg(F.collect_set("unit").alias("units")))
