@@ -36,6 +36,9 @@ def test_typing_rules(spark):
     assert iso == [jan(5, 12), dt.datetime(2024, 1, 5, 12, 0, 1), jan(5), jan(5, 12), None, None, None]
     both = [r[0] for r in dates.select(timestamp_from_text("t", month_day_year=True)).collect()]
     assert both[5] == dt.datetime(2023, 12, 1, 8, 26)
+    # A line end that is no white space belongs to the text.
+    odd = spark.createDataFrame([("5\u0085", "2024-01-05\u0085")], "t string, d string")
+    assert tuple(odd.select(integer_from_text("t"), decimal_from_text("t"), iso_timestamp_from_text("d")).first()) == (None, None, None)
 
 
 def test_silver_has_eight_rows_and_keeps_keys(spark):
