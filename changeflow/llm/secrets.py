@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,18 +32,42 @@ ASSIGN_LENGTH, ACCESS_LENGTH = 12, 18
 KINDS = ("assign", "access", "hex", "literal")
 
 # No part has an upper length, and none gives back what it took, so the time stays in proportion to the text.
-VALUE = r"""(?:(?P<quote>["'`])(?P<quoted>(?:[^"'`\\\n]++|(?!(?P=quote))["'`]|\\.)++)(?P=quote)""" \
-        r"""|\$?\{?(?P<bare>[^\s"'`,;{}()]++))"""
+# A string may have a prefix, three quotes, or brackets around it.
+STRING = r"""(?P<group>\([\s(]*+)?+(?:[bBrRuUfFL@$]{1,2}+(?=["']))?+""" \
+         r"""(?:(?P<triple>\"{3}|'{3})(?P<long>(?s:.+?))(?P=triple)""" \
+         r"""|(?P<quote>["'`])(?P<quoted>(?:[^"'`\\\n]++|(?!(?P=quote))["'`]|\\.)++)(?P=quote))"""
+VALUE = "(?:" + STRING + r"""|(?:new[ \t]++(?=[\w.]++\())?+\$?\{?(?P<bare>[^\s"'`,;{}()]++))"""
 NAME = r"""(?<![\w.-])[\d.-]*+(?P<name>[A-Za-z_][\w.-]*+)"""
 SIGN = r"(?P<sign>:=|=>|[:=])"
-# name = "literal", "name": "literal", name := other_name, name => ${other_name}, name[] = "literal", name string = "literal"
-PAIR = re.compile(NAME + r"""["'`]?(?:\[\w*+\]|[ \t]++string)?+[ \t]*+""" + SIGN + r"[ \t]*+" + VALUE, re.ASCII)
+# name = "literal", "name": "literal", name := other_name, name => ${other_name}, name[] = "literal",
+# names["name"] = "literal", name string = "literal", name == "literal"
+PAIR = re.compile(NAME + r"""["'`]?(?:\[\w*+\]|\]|[ \t]++string)?+[ \t]*+(?:!?=(?==))?""" + SIGN + r"[ \t]*+" + VALUE, re.ASCII)
 # What follows "name:" in a declaration: str = "literal", Optional[str] = "literal", &'static str = "literal"
 PART = r"""["']?[A-Za-z_](?:[\w.-]|::)*+["']?(?:[\[<][^=:;\n]*[\]>])?\??"""
 TYPED = re.compile(r"[ \t]*+(?P<type>(?>(?:&(?:'\w++[ \t]++)?)?" + PART + r"(?:[ \t]*+\|[ \t]*+" + PART + r")*+))[ \t]*+=(?![=>])[ \t]*+" + VALUE,
                    re.ASCII)
 # A pair inside a bare value, such as a parameter of an address.
 INNER = re.compile(NAME + SIGN + "(?![:=])", re.ASCII)
+# A string joined to the one before it by a sign or, in brackets, by standing next to it.
+JOINED = re.compile(r"\s*+[+\\]\s*+" + STRING)
+BESIDE = re.compile(r"\s*+(?:[+\\]\s*+)?+" + STRING)
+# Pairs without a sign: setName("literal"), ("name", "literal"), #define NAME "literal", <name>literal</name>
+UNSIGNED = (
+    re.compile(r"(?<!\w)(?:[sS]et|[wW]ith)(?P<name>\w++)\(\s*+" + STRING, re.ASCII),
+    re.compile(r"""\(\s*+["'](?P<name>[A-Za-z_][\w.-]*+)["']\s*+,\s*+""" + STRING, re.ASCII),
+    re.compile(r"#[ \t]*+define[ \t]++(?P<name>\w++)[ \t]++" + STRING, re.ASCII),
+)
+TAGGED = re.compile(r"<(?P<name>[A-Za-z_][\w.:-]*+)[^<>]*+>\s*+(?P<inside>[^<\s]++)\s*+</(?P=name)", re.ASCII)
+# What is called or looked up in a bare value: load("name", "literal"), names["name"]
+CALLED = re.compile(r"[A-Za-z_](?:[\w.]|::)*+", re.ASCII)
+ARGUMENT = re.compile(r"\s*+(?:[A-Za-z_]\w*+\s*+=\s*+)?+(?:" + STRING + r"""|[^\s"'`,()]*+)\s*+(?P<more>,)?""", re.ASCII)
+LOOKUP = re.compile(r"(?i)get|env|read|load|fetch|find|lookup|prompt|input")
+SUBSCRIPT = re.compile(r"""(["'])(?P<name>[\w.-]++)\1\]""", re.ASCII)
+# The lines of "name: |" and "name: >-" in indented settings; a line with blanks inside is no part of a secret.
+BLOCK_SIGN = re.compile(r"[|>][-+\d]*+")
+BLOCK_LINE = r"(?:-----[^\n]*+|\S++[ \t]*+$)"
+INDENTED = re.compile(r"[ \t]*+\n(?:[ \t]*+\n)*+(?P<indent>[ \t]++)(?P<block>" + BLOCK_LINE + r"(?:\n(?P=indent)[ \t]*+" + BLOCK_LINE + ")*+)",
+                      re.MULTILINE)
 
 # How strongly a part of a name speaks for a secret; the score of a pair is this times its literal's.
 SENSITIVE_PARTS = {
@@ -70,19 +95,74 @@ def literal_score(text: str) -> float:
     return min(1.0, entropy / 3.5) * (0.4, 0.4, 0.8, 1.0, 1.0)[kinds]
 
 
+class Literal(NamedTuple):
+    """Where a literal starts and ends in the text, and its own characters."""
+
+    start: int
+    end: int
+    content: str
+
+
+def _lines(start: int, content: str) -> Literal:
+    """A literal that may span lines, without blanks around it, its lines' indents and lines such as -----BEGIN KEY-----."""
+    inside = content.strip()
+    start += len(content) - len(content.lstrip())
+    lines = [line.strip() for line in inside.split("\n")]
+    return Literal(start, start + len(inside), "".join(line for line in lines if not line.startswith("-----")))
+
+
+def _string(text: str, first: re.Match[str]) -> tuple[Literal, int]:
+    """The string that ``first`` matched with all that are joined to it, and where to read on."""
+    parts, more = [first], BESIDE if first["group"] else JOINED
+    while part := more.match(text, parts[-1].end()):
+        parts.append(part)
+    if len(parts) == 1 and first["long"] is not None:
+        return _lines(first.start("long"), first["long"]), first.end()
+    groups = ["quoted" if p["long"] is None else "long" for p in parts]
+    content = "".join(p[g] for p, g in zip(parts, groups, strict=True))
+    return Literal(first.start(groups[0]), parts[-1].end(groups[-1]), content), parts[-1].end()
+
+
+def _argument(text: str, called: str, at: int) -> Literal | None:
+    """The first string among a call's arguments; what a lookup is given first is a name."""
+    name = LOOKUP.search(called)
+    while True:
+        m = ARGUMENT.match(text, at)
+        if m["triple"] or m["quote"]:
+            if not name:
+                return _string(text, m)[0]
+        if not m["more"]:
+            return None
+        name, at = None, m.end()
+
+
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
-    if "=" not in text and ":" not in text:
-        return []
-    literals: dict[str, tuple[int, int]] = {}
+    literals: dict[str, Literal] = {}
     found = set()
-
-    def assign(name: str, span: tuple[int, int]) -> None:
-        literals[name] = span
-        if (score := name_score(name)) and score * literal_score(text[slice(*span)]) >= LEAST_SCORE:
-            found.add(span)
-
-    at = 0
+    label = None
+
+    def assign(name: str, literal: Literal | None) -> None:
+        nonlocal label
+        if literal is None:
+            return
+        # name="db_pwd" value="literal", in whatever syntax
+        if name.lower() == "value" and label:
+            name = label
+        label = literal.content if name.lower() in ("name", "key") else None
+        literals[name] = literal
+        if (score := name_score(name)) and score * literal_score(literal.content) >= LEAST_SCORE:
+            found.add(literal[:2])
+
+    if "(" in text or "#" in text:
+        for form in UNSIGNED:
+            for m in form.finditer(text):
+                assign(m["name"], _string(text, m)[0])
+    if "</" in text:
+        for m in TAGGED.finditer(text):
+            assign(m["name"], Literal(*m.span("inside"), m["inside"]))
+
+    at = 0 if "=" in text or ":" in text else len(text)
     while m := PAIR.search(text, at):
         pairs = [(m["name"], m)]
         if m["sign"] == ":" and (typed := TYPED.match(text, m.end("sign"))):
@@ -90,13 +170,19 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
             # A plain word may as well be a secret before a sign; only what has a type's own marks is surely none.
             pairs = ([] if re.search(r"[\[<?]|::", typed["type"]) else pairs) + [(m["name"], typed), (typed["type"], typed)]
         for name, value in pairs:
-            group = "quoted" if value["quoted"] is not None else "bare"
-            assign(name, literals.get(value[group], value.span(group)) if group == "bare" else value.span(group))
-        at = value.end()
-        if group == "bare":
+            at = value.end()
+            if value["bare"] is None:
+                literal, at = _string(text, value)
+            elif BLOCK_SIGN.fullmatch(value["bare"]):
+                lines = INDENTED.match(text, at) if name_score(name) else None
+                literal, at = (_lines(lines.start("block"), lines["block"]), lines.end()) if lines else (None, at)
+            else:
+                literal = _bare_value(text, value, literals)
+            assign(name, literal)
+        if value["bare"] is not None and at == value.end():
             inner, at = _inner_pairs(text, *value.span("bare"))
             for name, span in inner:
-                assign(name, span)
+                assign(name, Literal(*span, text[slice(*span)]))
     whole: list[tuple[int, int]] = []
     for span in sorted(found, key=lambda s: (s[0], -s[1])):
         if not whole or span[1] > whole[-1][1]:
@@ -104,6 +190,16 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
     return whole
 
 
+def _bare_value(text: str, value: re.Match[str], literals: dict[str, Literal]) -> Literal | None:
+    """What a value without quotes stands for: itself, a known name's literal or a call's argument."""
+    bare, end = value["bare"], value.end()
+    if text.startswith("(", end) and CALLED.fullmatch(bare):
+        return _argument(text, bare, end + 1)
+    if bare.endswith("[") and (key := SUBSCRIPT.match(text, end)):
+        return literals.get(key["name"])
+    return literals.get(bare, Literal(*value.span("bare"), bare))
+
+
 def _inner_pairs(text: str, start: int, end: int) -> tuple[list[tuple[str, tuple[int, int]]], int]:
     """Sensitive names and their values inside a bare value, and where to read on.
 
@@ -126,8 +222,12 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_LENGTH]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= ACCESS_LENGTH]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(spans)
-    spans += [("literal", a, b) for a, b in assigned_literals(text) if not any(s <= a and b <= e for _, s, e in known)]
+    known, at, reach = sorted((s, e) for _, s, e in spans), 0, 0
+    for start, end in assigned_literals(text):
+        while at < len(known) and known[at][0] <= start:
+            reach, at = max(reach, known[at][1]), at + 1
+        if end > reach:
+            spans.append(("literal", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
