@@ -143,12 +143,18 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of the smallest doc_id of each group of near copies.
+    """``docs`` with one row of each group of near copies, the one of the smallest doc_id.
 
-    Rows without doc_id stay, as no group can be told for them.
+    Rows are told apart by a tag stored with them, so one of several rows that
+    share a doc_id, or are equal altogether, stays like any other.  A row
+    without doc_id stays only if no row of its group has one.
     """
-    copies = near_copy_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    tagged = staged(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")))
+    doc_id = F.col("doc.doc_id")
+    rank = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row")
+    groups = near_copy_groups(tagged.select(rank.alias("doc_id"), F.col("doc.text").alias("text")))
+    copies = groups.where("doc_id <> component_id").select("doc_id.row")
+    return tagged.join(copies, "row", "left_anti").select("doc.*")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,14 @@ import pytest
 import xxhash
 
 from changeflow.llm.components import connected_components
-from changeflow.llm.near_copies import drop_near_copies, fingerprint, golay_keys, link_fingerprints, near_copy_groups
+from changeflow.llm.near_copies import (
+    document_near_copies,
+    drop_near_copies,
+    fingerprint,
+    golay_keys,
+    link_fingerprints,
+    near_copy_groups,
+)
 
 from .rows import docs, prose
 
@@ -80,5 +87,22 @@ def test_documents(spark):
     rows = {r.doc_id: r.component_id for r in near_copy_groups(docs(spark, texts)).collect()}
     assert rows == {9: 3, 3: 3, 5: 5, 6: 2, 8: 2, 2: 2, 10: 10, 11: 10}
     kept = drop_near_copies(docs(spark, {**texts, None: base}).selectExpr("*", "1 as component_id"))
-    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 2, 3, 5, 10]
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 5, 10]
     assert near_copy_groups(docs(spark, {})).collect() == []
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    base, other = prose(70, 200), prose(71, 200)
+    rows = [(5, base), (5, base), (5, other), (7, base), (None, prose(72, 90)), (None, prose(72, 90)), (None, other)]
+    df = docs(spark, rows).selectExpr("*", "1 as row", "2 as doc", "3 as fingerprint")
+    kept = drop_near_copies(df)
+    assert kept.columns == df.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(5, base), (5, other), (0, rows[4][1])])
+    assert drop_near_copies(df.limit(0)).collect() == []
+
+
+def test_query_returns_hex_fingerprints(spark, tmp_path):
+    docs(spark, {1: "", 2: None, 3: "One two three", 4: "one TWO three"}).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: (r.fingerprint, r.component_id) for r in document_near_copies(spark, str(tmp_path)).collect()}
+    print_ = f"{xxhash.xxh64_intdigest(b'one two three', 42):016x}"
+    assert rows == {1: ("0" * 16, 1), 2: ("0" * 16, 1), 3: (print_, 3), 4: (print_, 3)}
