@@ -4,13 +4,15 @@ An item that occurs with at most ``k`` edits has, among any ``k + 1`` pieces it
 is cut into, one that occurs unchanged.  All pieces of a block of items are
 searched for in one pass over each text, and every hit is verified by the edit
 distance between the whole item and the text around the hit.  Letter case and
-kinds of white space don't matter.
+kinds of white space don't matter.  Items too short for edits must stand as
+whole words: "yes" doesn't occur in "yesterday".
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
@@ -24,6 +26,8 @@ EDITS_PER_HUNDRED = 5
 # Items are searched for in blocks of so many characters, one pass over the documents each.
 BLOCK_CHARACTERS = 4_000_000
 SPACES = re.compile(r"\s")
+# Between two characters of a word, in scripts that put blanks between words.
+INSIDE_WORD = re.compile(r"(?<=[^\W_\u0E00-\u0EFF\u2E80-\U0003FFFF])(?=[^\W_\u0E00-\u0EFF\u2E80-\U0003FFFF])")
 
 
 def folded(text: str) -> str:
@@ -56,7 +60,7 @@ def nearest_end(item: str, text: str) -> tuple[int, int]:
 class ItemFinder:
     """Finds a block of items in texts."""
 
-    def __init__(self, items: list[tuple[object, str]]):
+    def __init__(self, items: tuple[tuple[object, str], ...]):
         self.items = [(item_id, folded(text)) for item_id, text in items if text and text.strip()]
         self.budgets = [len(text) * EDITS_PER_HUNDRED // 100 for _, text in self.items]
         self.pieces = ahocorasick.Automaton()
@@ -72,32 +76,43 @@ class ItemFinder:
         if not text or not self.items:
             return []
         text, found, tried = folded(text), [], set()
+        latest: dict[int, list[tuple[int, int]]] = {}
         for last, owners in self.pieces.iter(text):
             for n, end_in_item in owners:
                 start, k = last + 1 - end_in_item, self.budgets[n]
                 near = (n, start // (k + 1))
-                if near in tried or any(m == n and a < start + k + 1 and start < b for m, a, b, _ in found):
+                # Hits come in the order of their ends, so only an item's latest occurrences can overlap them.
+                if near in tried or any(a < start + k + 1 and start < b for a, b in latest.get(n, ())):
                     continue
                 tried.add(near)
                 item = self.items[n][1]
+                if not k and any(INSIDE_WORD.match(text, at) for at in (start, start + len(item))):
+                    continue
                 low = max(0, start - 2 * k)
                 around = text[low:start + len(item) + 2 * k]
                 edits, end = nearest_end(item, around)
                 if edits <= k:
                     _, length = nearest_end(item[::-1], around[:end][::-1])
                     found.append((n, low + end - length, low + end, edits))
+                    latest[n] = [*latest.get(n, ())[-3:], found[-1][1:3]]
         return [(self.items[n][0], a, b, e) for n, a, b, e in found]
 
 
-def _blocks(items: DataFrame) -> Iterator[list[tuple[object, str]]]:
+@lru_cache(maxsize=1)
+def _finder(items: tuple[tuple[object, str], ...]) -> ItemFinder:
+    """The block's finder, built once for all tasks of a Python worker."""
+    return ItemFinder(items)
+
+
+def _blocks(items: DataFrame) -> Iterator[tuple[tuple[object, str], ...]]:
     block, characters = [], 0
     for r in items.toLocalIterator():
         block.append((r[0], r[1]))
         characters += len(r[1])
         if characters >= BLOCK_CHARACTERS:
-            yield block
+            yield tuple(block)
             block, characters = [], 0
-    yield block
+    yield tuple(block)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -110,11 +125,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kinds = {n: d.schema[n].dataType.simpleString() for d, n in ((docs, "doc_id"), (benchmark, "item_id"))}
     schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, start int, end int, edits int"
 
-    def passed(block: list[tuple[object, str]]) -> DataFrame:
+    def passed(block: tuple[tuple[object, str], ...]) -> DataFrame:
         sent = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            finder = ItemFinder(sent.value)
+            finder = _finder(sent.value)
             for batch in batches:
                 rows = [(d, *hit) for d, t in zip(batch["doc_id"], batch["text"], strict=True) for hit in finder.find(t)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "edits"])
@@ -134,9 +149,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Each row is judged by its own text, so a missing or shared doc_id makes no
     difference.  Rows without text stay.
     """
-    digest = F.sha2(F.col("text").cast("binary"), 256)
-    found = find_contamination(docs.select(digest.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_digest")).distinct()
-    return docs.withColumn("_digest", digest).join(found, "_digest", "left_anti").select(*docs.columns)
+    digest = F.sha2(F.col("text").cast("binary"), 256).alias("doc_id")
+    found = find_contamination(docs.select(digest, "text"), benchmark).select("doc_id").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), digest)
+    return rows.join(found, "doc_id", "left_anti").select("doc.*")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,11 +62,33 @@ def test_edited_items_are_found(spark):
     assert contamination.find_contamination(docs(spark, texts), bench.limit(0)).collect() == []
 
 
+def test_short_items_are_whole_words():
+    finder = contamination.ItemFinder(((1, "yes"), (2, "a"), (3, "\u4f60\u597d")))
+    assert finder.find("yesterday eyes; Yes, yes") == [(1, 16, 19, 0), (1, 21, 24, 0)]
+    assert finder.find("Banana a \u8bf4\u4f60\u597d\u5417") == [(2, 7, 8, 0), (3, 10, 12, 0)]
+
+
+def test_repeated_item_is_found_each_time():
+    item = prose(40, 12)
+    n = len(item) + 1
+    found = contamination.ItemFinder(((1, item),)).find(f"{item} " * 20_000)
+    assert [(a, b) for _, a, b, _ in found] == [(i * n, i * n + n - 1) for i in range(20_000)]
+
+
+def test_query_finds_items_in_all_documents(spark, tmp_path):
+    item = prose(41, 20)
+    docs(spark, {1: f"x {item}", 2: prose(42, 20), 3: None}).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(7, item), (8, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = contamination.contaminated_documents(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in rows] == [(1, 7, 2, 2 + len(item), 0)]
+
+
 def test_contaminated_rows_without_id_go(spark):
     item = prose(30, 30)
     rows = [(None, f"x {item} y"), (None, prose(31, 40)), (None, None), (1, item), (2, prose(32, 40)), (2, f"{item} z")]
-    left = contamination.drop_contaminated(docs(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
-    assert {(r.doc_id, r.text) for r in left.collect()} == {rows[1], rows[2], rows[4]} and left.columns == docs(spark, rows).columns
+    df = docs(spark, rows).selectExpr("*", "7 as _digest", "8 as doc")
+    left = contamination.drop_contaminated(df, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.text, r._digest, r.doc) for r in left.collect()} == {(*rows[i], 7, 8) for i in (1, 2, 4)} and left.columns == df.columns
 
 
 def test_pipeline_on_made_up_documents(spark, tmp_path):
