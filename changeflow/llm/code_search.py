@@ -7,6 +7,9 @@ value within radius ``r`` has been looked up, all codes up to that distance
 have been found.  The radius grows by one bit a round, and a query leaves once
 its k-th neighbour lies within the covered distance.
 
+Each round keeps a query's k + 1 nearest codes and no more, so what is stored
+doesn't grow with the number of similar codes.
+
 Equal codes are searched for as one, and only the k smallest ids of each can be
 among the nearest, so many copies of one vector cost no more than one.
 """
@@ -62,7 +65,8 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
     total = codes.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()
     count = segments_for(total[0])
     width = math.ceil(CODE_BITS / count)
-    index = staged(codes.select("code", F.explode(_segment_values(F.col("code"), count)).alias("s")).select("code", "s.*"))
+    index = staged(codes.select("code", F.col("ids")[0].alias("least"), F.explode(_segment_values(F.col("code"), count)).alias("s"))
+                   .select("code", "least", "s.*"))
     asked = staged(queries.dropna(subset=["id", "code"]).select(F.col("id").alias("query_id"), F.col("code").alias("query")))
     # Codes, not queries, are searched for, so equal queries share the work.
     open_codes = asked.select("query").distinct()
@@ -73,13 +77,20 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
         flip = rows.sparkSession.range(1).select(F.explode(F.from_json(F.lit(str(flips)), "array<bigint>")).alias("flip"))
         probes = (open_codes.select("query", F.explode(_segment_values(F.col("query"), count)).alias("s"))
                   .join(F.broadcast(flip)).select("query", "s.segment", F.col("s.value").bitwiseXOR(F.col("flip")).alias("value")))
-        distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+        differing = F.col("query").bitwiseXOR(F.col("code"))
+        distance = F.bit_count(differing)
         covered = count * (radius + 1) - 1
         # Closer codes were found in earlier rounds; farther ones will be, if they are needed.
         ring = (distance <= covered) & (distance > covered - count)
-        here = (probes["segment"] == index["segment"]) & (probes["value"] == index["value"]) & ring
+        # A pair that several segments lead to counts where the first of them does.
+        first = F.coalesce(*[F.when(F.bit_count(s["value"]) <= radius, s["segment"])
+                             for s in (_segment_values(differing, count)[i] for i in range(count))])
+        here = (probes["segment"] == index["segment"]) & (probes["value"] == index["value"]) & ring & (first == index["segment"])
+        # With one id each, k + 1 codes are enough whatever lies behind them, and the query itself may be one.
+        best = Window.partitionBy("query").orderBy("distance", "least")
         # The probes are many times the rows they are made from, which misleads Spark's guess of their size.
-        found = (probes.hint("merge").join(index, here).select("query", "code", distance.alias("distance")).distinct())
+        found = (probes.hint("merge").join(index, here).select("query", "code", "least", distance.alias("distance"))
+                 .withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).select("query", "code", "distance"))
         pairs = staged(found if pairs is None else pairs.unionByName(found))
         reached = pairs.join(codes, "code").groupBy("query").agg(F.sum(F.size("ids")).alias("n"))
         open_codes = staged(open_codes.join(reached.where(F.col("n") >= min(k + 1, total[1])), "query", "left_anti"))

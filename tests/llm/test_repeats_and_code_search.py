@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from changeflow.llm.code_search import nearest_codes, sign_code
+from changeflow.llm.code_search import nearest_codes, nearest_embeddings, sign_code
 from changeflow.llm.repeated_passages import remove_repeated_passages
 
 from .rows import docs, prose
@@ -81,6 +81,15 @@ def test_search_equals_brute_force(spark):
     check(spark, [signed(centre ^ (1 << n) - 1 << at) for at in (0, 9, 40) for n in range(1, 20)] + codes[:60], [0, 30, 70], 20)
 
 
+def test_query_asks_every_twentieth_embedding(spark, tmp_path):
+    rows = [(i, [1.0 if i >> b & 1 else -1.0 for b in range(6)]) for i in range(41)] + [(60, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = nearest_embeddings(spark, str(tmp_path)).orderBy("query_id", "rank").collect()
+    want = [(q, *x) for q in (0, 20, 40) for x in sorted((bin(q ^ i).count("1"), i) for i in range(41) if i != q)[:10]]
+    assert [(r.query_id, r.distance, r.id) for r in found] == want
+    assert nearest_codes(spark.createDataFrame([], "id long, code long"), spark.createDataFrame([], "id long, code long")).collect() == []
+
+
 def test_sign_code(spark):
     rows = spark.createDataFrame([([0.5, -1.0, 2.0] + [0.0] * 60 + [1.0],), (None,)], "v array<float>")
     assert [x[0] for x in rows.select(sign_code(rows.v)).collect()] == [5 - (1 << 63), None]
