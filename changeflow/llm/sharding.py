@@ -7,7 +7,9 @@ clockwise to the next shard with room.  So shard sizes differ by one row at
 most, and when a shard is added most rows stay where they were.
 
 Only the number of rows per cell, a few thousand numbers whatever the table's
-size, goes to the driver, where the walk around the ring is planned.
+size, goes to the driver, where the walk around the ring is planned.  A cell's
+rows are numbered in groups by a hash of the whole row, so that rows with one
+key are spread over tasks.
 """
 
 from __future__ import annotations
@@ -19,11 +21,12 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.staging import documents
+from changeflow.llm.staging import documents, staged
 
 SHARDS = 16
 POINTS_PER_SHARD = 64
 CELL_BITS = 12
+GROUPS_PER_CELL = 64
 
 PLAN_SCHEMA = "array<struct<cell:int,first:bigint,n:bigint,shard:int,slot:bigint>>"
 
@@ -64,26 +67,28 @@ def plan_ring(counts: dict[int, int], shards: int, points: int = POINTS_PER_SHAR
 def shard_rows(df: DataFrame, key: str, shards: int = SHARDS, points: int = POINTS_PER_SHARD) -> DataFrame:
     """Add shard and slot (gapless from 0 within a shard) to every row of ``df``.
 
-    ``df`` is read twice: for the counts and for the result.  A missing key
+    ``df`` is read twice: for the counts and for the result.  ``key`` is any column but shard and slot.  A missing key
     hashes like any other value; rows with equal keys share a cell and may be
     split over neighbouring shards when one is full.  An empty table stays
     empty.  Existing columns named shard or slot are replaced.
     """
     kept = [c for c in df.columns if c not in ("shard", "slot")]
-    hashed = F.xxhash64(F.col(key))
-    cell = F.shiftrightunsigned(hashed, 64 - CELL_BITS).cast("int")
-    counts = {r["cell"]: r["n"] for r in df.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    # The plan has a few rows per cell at most, so its size is bounded.
+    whole = F.xxhash64(*[c for c in kept if "map<" not in df.schema[c].dataType.simpleString()])
+    rows = df.select(F.struct(*kept).alias("row"), F.shiftrightunsigned(F.xxhash64(key), 64 - CELL_BITS).cast("int").alias("cell"),
+                     F.pmod(whole, F.lit(GROUPS_PER_CELL)).alias("group"))
+    groups = staged(rows.groupBy("cell", "group").agg(F.count(F.lit(1)).alias("n")))
+    counts = {r["cell"]: r["n"] for r in groups.groupBy("cell").agg(F.sum("n").alias("n")).collect()}
+    before = Window.partitionBy("cell").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = groups.select("cell", "group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    # The plan has a few rows per cell at most, and there are 64 starts a cell, so both sizes are bounded.
     plan = (df.sparkSession.range(1)
             .select(F.explode(F.from_json(F.lit(json.dumps(plan_ring(counts, shards, points))), PLAN_SCHEMA)).alias("p"))
-            .select(F.col("p.cell").alias("_cell"), F.col("p.first").alias("_first"), F.col("p.n").alias("_n"),
-                    F.col("p.shard").alias("_shard"), F.col("p.slot").alias("_slot")))
-    order = Window.partitionBy("_at").orderBy("_hash", key)
-    ranked = (df.select(*kept, cell.alias("_at"), hashed.alias("_hash"))
-              .withColumn("_row", F.row_number().over(order) - 1))
-    here = (F.col("_at") == F.col("_cell")) & (F.col("_row") >= F.col("_first")) & (F.col("_row") < F.col("_first") + F.col("_n"))
-    return ranked.join(F.broadcast(plan), here).select(
-        *kept, F.col("_shard").alias("shard"), (F.col("_slot") + F.col("_row") - F.col("_first")).alias("slot"))
+            .select("p.*"))
+    within = Window.partitionBy("cell", "group").orderBy(F.col("row")[key])
+    numbered = (rows.withColumn("n_in_group", F.row_number().over(within) - 1).join(F.broadcast(starts), ["cell", "group"])
+                .select("row", F.col("cell").alias("at"), (F.col("start") + F.col("n_in_group")).alias("number")))
+    here = (F.col("at") == F.col("cell")) & (F.col("number") >= F.col("first")) & (F.col("number") < F.col("first") + F.col("n"))
+    return numbered.join(F.broadcast(plan), here).select("row.*", "shard", (F.col("slot") + F.col("number") - F.col("first")).alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
