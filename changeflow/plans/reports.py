@@ -8,7 +8,7 @@ quantities) reduce it and a group without priced rows has NULL revenue.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.money import LINE_VALUE_SQL, line_value
@@ -267,6 +267,37 @@ def daily_lead_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("new_leads", F.lit(0)).cast("long").alias("new_leads"))
 
 
+def agent_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and qualified leads that each agent holds at the end of every day with events, to plan staffing."""
+    return backlog_by_day(derive_lead_events(spark, data_dir))
+
+
+def backlog_by_day(events: DataFrame) -> DataFrame:
+    """Per day and agent (NULL: unassigned), the leads held by status after the day's last event.
+
+    A lead adds one where its day's last event puts it and takes one from where
+    it stood before, so running sums over agents and days give the standing
+    leads without repeating every lead on every day.  Undated events don't count.
+    """
+    ends = (events.where(F.col("InvoiceDate").isNotNull()).groupBy("LeadID", F.to_date("InvoiceDate").alias("day"))
+            .agg(F.max_by(F.struct("Status", "AssignedAgent"), F.struct(*EVENT_ORDER)).alias("held")).select("LeadID", "day", "held.*"))
+    moves = ordered_neighbours(ends, "LeadID", ["day"], prev_cols=["Status", "AssignedAgent"]).select("day", F.inline(F.array(
+        F.struct("AssignedAgent", "Status", F.lit(1).alias("n")),
+        F.struct(F.col("_prev_AssignedAgent").alias("AssignedAgent"), F.col("_prev_Status").alias("Status"),
+                 F.when(F.col("_is_first"), 0).otherwise(-1).alias("n")))))
+    changes = materialized(moves.groupBy("day", "AssignedAgent").agg(*[
+        F.coalesce(F.sum(F.when(F.col("Status") == status, F.col("n"))), F.lit(0)).alias(name)
+        for status, name in (("NEW", "new_leads"), ("QUALIFIED", "qualified_leads"))]))
+    last_day = changes.agg(F.max("day")).first()[0]
+    so_far = Window.partitionBy("AssignedAgent").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), F.lit(last_day).cast("date"))
+    standing = changes.select("day", until.alias("until"), "AssignedAgent",
+                              *[F.sum(c).over(so_far).alias(c) for c in ("new_leads", "qualified_leads")])
+    return (standing.where("new_leads + qualified_leads > 0")
+            .withColumn("day", F.explode(F.sequence("day", "until"))).join(changes.select("day").distinct(), "day", "left_semi")
+            .select("day", "AssignedAgent", "new_leads", "qualified_leads"))
+
+
 def stale_open_leads(spark: SparkSession, data_dir: str, at: str = AS_OF_TIME,
                      idle_days: int = 30) -> DataFrame:
     """Leads still NEW whose last activity is more than ``idle_days`` before ``at``."""
@@ -564,6 +595,17 @@ SELECT day, count(*) AS events, count(DISTINCT LeadID) AS leads,
 FROM e LEFT JOIN nl USING (day) GROUP BY day
 """
 
+AGENT_BACKLOG_SQL = "WITH " + LEAD_EVENTS_SQL_CTE + f""",
+ends AS (
+  SELECT LeadID, Status, AssignedAgent, CAST(InvoiceDate AS DATE) AS since,
+         lead(CAST(InvoiceDate AS DATE)) OVER (PARTITION BY LeadID ORDER BY {_EVENT_ASC}) AS until
+  FROM lead_events WHERE InvoiceDate IS NOT NULL),
+days AS (SELECT DISTINCT since AS day FROM ends)
+SELECT day, AssignedAgent, count(*) FILTER (WHERE Status = 'NEW') AS new_leads,
+       count(*) FILTER (WHERE Status = 'QUALIFIED') AS qualified_leads
+FROM days JOIN ends ON day >= since AND (until IS NULL OR day < until) GROUP BY day, AssignedAgent
+"""
+
 STALE_OPEN_LEADS_SQL = """
 SELECT LeadID, CurrentAgent, LastUpdatedAt,
        CAST(trunc((epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(LastUpdatedAt)) / 86400000000.0) AS INTEGER)

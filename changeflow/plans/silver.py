@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from changeflow import schemas
 from changeflow.functions.typing import (
-    decimal_from_text, integer_from_text, timestamp_from_text, trimmed,
+    decimal_from_text, integer_from_text, mdy_timestamp_from_text, plain_price_text, timestamp_from_text, trimmed, uniform_text,
 )
 from changeflow.operators.changes import (
     UPSERT_TYPES, changes_from, diff_changes, drop_change_metadata, keep_upserts, latest_per_key,
@@ -323,6 +323,27 @@ def silver_from_bronze_feed(spark: SparkSession, data_dir: str, out_root: str |
     return wh.table("silver")
 
 
+def conform_lines(bronze: DataFrame) -> DataFrame:
+    """Landed lines with one spelling for each key and country, and with dates and prices that silver can type.
+
+    Invoice numbers, stock codes and countries lose surrounding white space and
+    lower case, month/day/year dates become ISO dates, and prices lose currency
+    signs and decimal commas.  What can't be read stays as it is.
+    """
+    return bronze.withColumns({
+        **{c: uniform_text(c) for c in (*KEY, "Country")},
+        "InvoiceDate": F.coalesce(mdy_timestamp_from_text("InvoiceDate").cast("string"), "InvoiceDate"),
+        "UnitPrice": plain_price_text("UnitPrice"),
+    })
+
+
+def silver_conformed_lines(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """A published silver table in which one invoice is never two leads and readable dates and prices aren't lost."""
+    wh = Warehouse(spark, out_root or work_root(spark))
+    build_silver(spark, conform_lines(read(spark, data_dir, "bronze_feed")), wh)
+    return wh.table("silver")
+
+
 def silver_live_lines(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The silver table without the invoice lines that were deleted upstream, published as its own table.
 
@@ -584,6 +605,16 @@ FROM (SELECT *, row_number() OVER (
 WHERE _rn = 1
 """
 
+_MDY = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}$"
+_DATE = _SQL_TRIM.format(c="InvoiceDate")
+SILVER_CONFORMED_LINES_SQL = SILVER_FROM_BRONZE_FEED_SQL.replace("FROM bronze_feed", "FROM (SELECT * REPLACE (" + "".join(
+    f"nullif(translate({_SQL_TRIM.format(c=c)}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS {c}, "
+    for c in ("InvoiceNo", "StockCode", "Country")) + rf"""
+  COALESCE(CASE WHEN regexp_matches({_DATE}, '{_MDY}') THEN strftime(
+    try_strptime(regexp_replace({_DATE}, '/([0-9]+) ', '/20\1 '), '%m/%d/%Y %H:%M'), '%Y-%m-%d %H:%M:%S') END, InvoiceDate) AS InvoiceDate,
+  regexp_replace(regexp_replace({_SQL_TRIM.format(c="UnitPrice")}, '^[£$€]([0-9.,+-])', '\1'), ',([0-9][0-9]?)$', '.\1') AS UnitPrice)
+  FROM bronze_feed)""")
+
 SILVER_LIVE_LINES_SQL = f"""
 SELECT * FROM ({SILVER_FROM_BRONZE_FEED_SQL}) s WHERE NOT EXISTS (
   SELECT 1 FROM bronze_feed b WHERE b.InvoiceNo = s.InvoiceNo AND b.StockCode IS NOT DISTINCT FROM s.StockCode

@@ -14,6 +14,7 @@ CASES = {
     "time_to_qualified": (reports.time_to_qualified, reports.TIME_TO_QUALIFIED_SQL),
     "lead_funnel_by_month": (reports.lead_funnel_by_month, reports.LEAD_FUNNEL_BY_MONTH_SQL),
     "daily_lead_activity": (reports.daily_lead_activity, reports.DAILY_LEAD_ACTIVITY_SQL),
+    "agent_backlog_by_day": (reports.agent_backlog_by_day, reports.AGENT_BACKLOG_SQL),
     "stale_open_leads": (reports.stale_open_leads, reports.STALE_OPEN_LEADS_SQL),
     "merge_feed_into_table": (silver.merge_feed_into_table, silver.SILVER_STATE_SQL),
     "upsert_lead_current": (gold.upsert_lead_current, gold.UPSERTED_LEAD_CURRENT_SQL),
@@ -42,6 +43,7 @@ CASES = {
     "history_consistency_check": (gold.history_consistency_check, gold.HISTORY_CONSISTENCY_SQL),
     "snapshot_history_agreement": (gold.snapshot_history_agreement, gold.SNAPSHOT_HISTORY_DISAGREEMENT_SQL),
     "silver_from_bronze_feed": (silver.silver_from_bronze_feed, silver.SILVER_FROM_BRONZE_FEED_SQL),
+    "silver_conformed_lines": (silver.silver_conformed_lines, silver.SILVER_CONFORMED_LINES_SQL),
     "silver_incremental_upsert": (silver.silver_incremental_upsert, silver.SILVER_FROM_BRONZE_FEED_SQL),
     "gold_refresh_from_silver_feed": (gold.gold_refresh_from_silver_feed, gold.CURRENT_SNAPSHOT_SQL),
     "gold_resume_after_stop": (gold.gold_resume_after_stop, gold.GOLD_CURSOR_AFTER_RESUME_SQL),
