@@ -15,14 +15,18 @@ bytes that count:
    bytes and are sorted by their 16 bytes again.  Each task ranks the single
    strings in them by the pair of ranks of their first and last 32 bytes.
 3. Where the sort had to part equal 16 bytes, the first of each string in every
-   task is compared over all tasks.
+   part is compared over all parts.
 
-So a string may occur in every document and still be shared out evenly.
+So a string may occur in every document and still be shared out evenly.  Tasks
+take their sorted rows in blocks of a fixed size, and equal 16 bytes on both
+sides of an edge between blocks count as parted.  What a task holds in memory
+so depends neither on the size of the data nor on the number of tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -36,6 +40,8 @@ FIRST_BYTES, LAST_RANKED = 16, 32
 # Texts are ranked together up to so many bytes, which keeps the work in the processor's cache.
 CHUNK_BYTES = 1 << 18
 TAG_BITS = 26
+# Sorted rows that a task works on at a time.  Rows with bytes hold about 18 strings each, so fewer of them.
+BLOCK_ROWS, ROWS_PER_BYTES_ROW = 1 << 19, 8
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -109,11 +115,25 @@ def _all_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "place": (start << 32) | (count << TAG_BITS) | tags[part][text]})
 
 
-def _repeated_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _blocks(batches: Iterator[pd.DataFrame], least_rows: int) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in order, in frames of ``least_rows`` and less than a batch more."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= least_rows:
+            yield pd.concat(held)
+            held, count = [], 0
+    if count:
+        yield pd.concat(held)
+
+
+def _repeated_runs(batches: Iterator[pd.DataFrame], block_rows: int = BLOCK_ROWS) -> Iterator[pd.DataFrame]:
     """Of sorted rows, those whose run an earlier document holds (done) or may hold in part (not done)."""
-    rows = pd.concat([pd.DataFrame({"part": [], "run": [], "doc_id": [], "place": []}, dtype=np.int64), *batches])
-    if rows.empty:
-        return
+    return map(_repeated_runs_of_block, _blocks(batches, block_rows))
+
+
+def _repeated_runs_of_block(rows: pd.DataFrame) -> pd.DataFrame:
     part, run, doc, place = (rows[c].to_numpy() for c in ("part", "run", "doc_id", "place"))
     new_part = np.r_[True, part[1:] != part[:-1]]
     new_run = new_part | np.r_[True, run[1:] != run[:-1]]
@@ -121,24 +141,27 @@ def _repeated_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     begins, group = np.flatnonzero(new_part), np.cumsum(new_part) - 1
     differ = np.minimum.reduceat(doc, begins) < np.maximum.reduceat(doc, begins)
     differ &= np.add.reduceat(new_run, begins) > 1
-    differ[[0, -1]] = True  # may go on in the neighbouring task
+    differ[[0, -1]] = True  # may go on in the neighbouring block or task
     keep = done | differ[group]
-    yield pd.DataFrame({"part": part[keep], "doc_id": doc[keep], "tag": place[keep] & ((1 << TAG_BITS) - 1), "start": place[keep] >> 32,
-                        "strings": (place[keep] >> TAG_BITS) & 63, "done": done[keep]})
+    return pd.DataFrame({"part": part[keep], "doc_id": doc[keep], "tag": place[keep] & ((1 << TAG_BITS) - 1), "start": place[keep] >> 32,
+                         "strings": (place[keep] >> TAG_BITS) & 63, "done": done[keep]})
 
 
 def _with_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(r["part"], doc, tag, r["start"], text[r["start"]:r["start"] + r["strings"] + STRING_BYTES - 1])
-                for doc, tag, text, runs in batch.itertuples(index=False) for r in runs]
-        yield pd.DataFrame(rows, columns=["part", "doc_id", "tag", "start", "bytes"])
+        for part in _chunks([len(t) for t in batch["text"]]):
+            rows = [(r["part"], doc, tag, r["start"], text[r["start"]:r["start"] + r["strings"] + STRING_BYTES - 1])
+                    for doc, tag, text, runs in batch[part].itertuples(index=False) for r in runs]
+            yield pd.DataFrame(rows, columns=["part", "doc_id", "tag", "start", "bytes"])
 
 
-def _repeated_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _repeated_strings(batches: Iterator[pd.DataFrame], block_rows: int = BLOCK_ROWS) -> Iterator[pd.DataFrame]:
     """Of sorted rows, the strings that an earlier document holds, and with their ranks those left to step 3."""
-    rows = pd.concat([b for b in batches if len(b)] or [pd.DataFrame()])
-    if rows.empty:
-        return
+    for block in _blocks(batches, block_rows // ROWS_PER_BYTES_ROW):
+        yield from _repeated_strings_of_block(block)
+
+
+def _repeated_strings_of_block(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
     part, texts = rows["part"].to_numpy(), rows["bytes"].tolist()
     sizes = np.array([len(t) for t in texts])
     firsts, lasts = [], []
@@ -187,13 +210,14 @@ def _in_order(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartitionByRange(partitions(rows.sparkSession), *columns).sortWithinPartitions(*columns)
 
 
-def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """doc_id, n_bytes, removed (start, end) and the kept bytes of every row of ``docs``.
 
     A byte goes if it lies in a string of ``STRING_BYTES`` bytes that also
     starts in a document with a smaller doc_id.  Texts are UTF-8 and a missing
     text is empty.  Rows that share a doc_id don't count as earlier than each
-    other; rows without doc_id stay whole and count for no other.
+    other; rows without doc_id stay whole and count for no other.  Tasks hold
+    about ``block_rows`` sorted rows at a time.
     """
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     tag = F.xxhash64("text").bitwiseAND(F.lit((1 << TAG_BITS) - 1))  # tells rows with one doc_id apart
@@ -202,12 +226,12 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     runs = long_enough.mapInPandas(_all_runs, "part long, run long, doc_id long, place long")
     span = "doc_id long, tag long, start long"
     found = staged(_in_order(runs, "part", "run", "doc_id", "place")
-                   .mapInPandas(_repeated_runs, f"part long, {span}, strings long, done boolean"))
+                   .mapInPandas(partial(_repeated_runs, block_rows=block_rows), f"part long, {span}, strings long, done boolean"))
     open_runs = found.where("not done").groupBy("doc_id", "tag").agg(F.collect_list(F.struct("part", "start", "strings")).alias("runs"))
     pieces = staged(long_enough.join(open_runs, ["doc_id", "tag"]).select("doc_id", "tag", "text", "runs")
                     .mapInPandas(_with_bytes, f"part long, {span}, bytes binary"))
     strings = staged(_in_order(pieces, "part", "doc_id", "tag", "start")
-                     .mapInPandas(_repeated_strings, f"{span}, strings long, first long, last long"))
+                     .mapInPandas(partial(_repeated_strings, block_rows=block_rows), f"{span}, strings long, first long, last long"))
     pair = ["first", "last"]
     parted = strings.where("first is not null")
     earliest = parted.groupBy(*pair).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
