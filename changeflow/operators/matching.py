@@ -43,13 +43,13 @@ def nearest_in_time(df: DataFrame, keys: Sequence[str], at: str, value: Column,
     key = F.struct(*keys)
     ends = rows.groupBy("_part").agg(best(F.when(F.col("_found").isNotNull(), F.struct(
         key.alias("key"), F.col("_found").alias("found")))).alias("_end"))
-    across, within = Window.orderBy("_part"), Window.partitionBy("_part", *keys).orderBy(F.col(at).asc_nulls_first(), "_turn")
+    # Rows ahead are taken in backward order, as Spark computes a frame up to the last row anew for each row.
     if later:
-        across = across.rowsBetween(1, Window.unboundedFollowing)
-        within = within.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        parts, times = [F.col("_part").desc()], [F.col(at).desc_nulls_last(), F.col("_turn").desc()]
     else:
-        across = across.rowsBetween(Window.unboundedPreceding, -1)
-        within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        parts, times = [F.col("_part")], [F.col(at).asc_nulls_first(), F.col("_turn")]
+    across = Window.orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_part", *keys).orderBy(*times).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     beyond = ends.select(F.col("_part").alias("_at_part"), best("_end").over(across).alias("_beyond"))
     # One row per part, so these are few whatever the data.
     near = rows.withColumn("_near", best("_found").over(within)).join(

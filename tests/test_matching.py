@@ -37,6 +37,16 @@ def test_nearest_in_time_equals_recount(spark, later):
     assert normalized(got.collect()) == normalized([(i, *nearest(*row)) for i, *row in rows])
 
 
+@pytest.mark.parametrize("later", [False, True])
+def test_nearest_in_time_reads_each_row_of_a_busy_key_once(spark, later):
+    # A frame that runs to the last row is computed anew for every row.
+    df = spark.createDataFrame([("hot", 1, 1)], "k string, t int, v int")
+    near = nearest_in_time(df, ["k"], "t", F.when(F.col("v").isNotNull(), F.struct("v")), "near", later)
+    plan = near._jdf.queryExecution().analyzed().toString().lower()
+    assert "specifiedwindowframe(rowframe, unboundedpreceding$()" in plan
+    assert "unboundedfollowing" not in plan
+
+
 def test_nearest_in_time_of_no_rows(spark):
     df = spark.createDataFrame([], "k int, t int")
     assert nearest_in_time(df, ["k"], "t", F.struct("t"), "near").collect() == []
