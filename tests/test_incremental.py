@@ -58,3 +58,16 @@ def test_gold_from_published_silver_table_equals_folding_the_feed(spark, sf0001,
                  silver_table=silver_state(feed.where("_commit_version <= 6")))
     refresh_gold(spark, feed, from_table, silver_table=silver_state(feed))
     assert _tables(from_table, GOLD[:3]) == _tables(folded, GOLD[:3])
+
+
+def test_one_version_of_a_stored_feed_is_read_alone(spark, sf0001):
+    from changeflow.operators.changes import changes_from
+    from changeflow.plans.gold import stored_by_version
+    from changeflow.plans.silver import read
+    from tests.conftest import normalized
+    feed = read(spark, sf0001, "silver_feed")
+    stored = stored_by_version(feed)
+    assert stored.columns == feed.columns
+    assert normalized(stored.collect()) == normalized(feed.collect())
+    plan = changes_from(stored, 3, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_commit_version" in plan
